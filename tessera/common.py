@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,15 +13,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that need to materialise intermediate results or land output without a
     caller-supplied location put it under this folder, so every executor can reach it.
+    Only a local-mode session without that setting gets a fresh temporary folder (all
+    its executors share the machine); on a cluster the setting is required.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; pass an explicit output location or set "
-            "the session's checkpoint directory to a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; pass an explicit output location or set "
+                "the session's checkpoint directory to a folder every executor can reach")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-checkpoints-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
