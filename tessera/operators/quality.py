@@ -263,3 +263,16 @@ def infer_column_types(df: DataFrame, columns=None) -> DataFrame:
             t = t.when(F.col(f"b{i}_{j}") == 0, F.lit(name))
         rows.append(F.struct(F.lit(c).alias("column_name"), t.otherwise(F.lit("string")).alias("inferred_type")))
     return df.agg(*aggs[1:]).select(F.inline(F.array(*rows)))
+
+
+def bag_mismatch(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows in the bag difference of two same-schema tables, in either direction.
+
+    One shuffle: both sides are tagged +1/-1, summed per distinct row, and the absolute
+    remainders added up. Returns one row, ``mismatched_rows``.
+    """
+    cols = [F.col(quote(c)) for c in left.columns]
+    tagged = left.select(*cols, F.lit(1).alias("__s")).unionByName(
+        right.select(*cols, F.lit(-1).alias("__s")))
+    per_row = tagged.groupBy(*cols).agg(F.sum("__s").alias("__d"))
+    return per_row.agg(F.coalesce(F.sum(F.abs("__d")), F.lit(0)).cast("bigint").alias("mismatched_rows"))

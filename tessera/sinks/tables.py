@@ -71,7 +71,7 @@ def insert_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
 
 def csv_to_table(spark: SparkSession, file_path: str, table_name: str, schema_str: str | None = None,
                  has_headers: bool = True, database_location: str | None = None,
-                 format_type: str = "parquet") -> DataFrame:
+                 format_type: str = "parquet", **csv_options) -> DataFrame:
     """Load a multi-line CSV file into a new managed table, creating its database on demand.
 
     Without a schema every column is a string. ``has_headers=False`` reads the first
@@ -82,6 +82,7 @@ def csv_to_table(spark: SparkSession, file_path: str, table_name: str, schema_st
     if spark.catalog.tableExists(table_name):
         raise ValueError(f"table {table_name} already exists")
     reader = spark.read.options(header=str(has_headers).lower(), multiLine="true", escape='"')
+    reader = reader.options(**csv_options)
     if schema_str:
         reader = reader.schema(schema_str)
     reader.csv(file_path).write.format(format_type).mode("errorifexists").saveAsTable(table_name)

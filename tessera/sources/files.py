@@ -131,3 +131,20 @@ def read_file_tree(spark: SparkSession, root: str, extension: str | None = None,
 
 def _regex_escape(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
+
+
+def read_csv_dataset(spark: SparkSession, root: str, tables: dict, **options) -> dict:
+    """Related headed CSV exports under ``root``, each read under its declared schema.
+
+    ``tables`` maps a name to ``(glob, schema)``. Headers are checked against the schema
+    (``enforceSchema=false``): a header whose names or order differ fails the read
+    instead of silently rebinding columns by position. Multi-line quoted text with
+    doubled quotes is supported; timestamps may carry fractional seconds.
+    """
+    opts = {"header": "true", "enforceSchema": "false", "multiLine": "true", "escape": '"',
+            "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "dateFormat": "yyyy-MM-dd"}
+    opts.update(options)
+    out = {}
+    for name, (glob, schema) in tables.items():
+        out[name] = spark.read.options(**opts).schema(_schema(spark, schema)).csv(f"{root.rstrip('/')}/{glob}")
+    return out
