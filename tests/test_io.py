@@ -76,3 +76,10 @@ def test_create_table_modes(spark, scratch):
     spark.sql("INSERT INTO modes_db.c SELECT * FROM modes_db.c")
     create_table(spark, "modes_db.c", shop_schema("customers"), mode="replace")
     assert spark.table("modes_db.c").count() == 0
+
+
+@pytest.mark.parametrize("fn", [io.read_jdbc, io.write_jdbc], ids=["read_jdbc", "write_jdbc"])
+def test_jdbc_round_trip(spark, fn):
+    d = data_dir("odd")
+    out = fn(spark, d)
+    assert_same(out.toDF(*[c.lower() for c in out.columns]), duck(d), io.READ_JDBC_SQL)
