@@ -113,18 +113,20 @@ def quality_report(df: DataFrame, validation_rules: dict, completeness_threshold
                                  .otherwise("FAIL").alias("status")))
         elif not skip_absent:
             rows.append(_absent_row("uniqueness", c))
-    checks = df.agg(*aggs).select(F.inline(F.array(*rows))) if rows else None
-    if checks is None:
-        spark = df.sparkSession
-        return spark.createDataFrame([("overall", None, None, None, None, "PASS")],
-                                     "check string, column_name string, rate double, "
-                                     "null_count bigint, duplicate_count bigint, status string")
-    overall = checks.agg(F.when(F.max((F.col("status") != "PASS").cast("int")) == 1, "FAIL")
-                         .otherwise("PASS").alias("status")).select(
+    if not rows:
+        return df.sparkSession.createDataFrame(
+            [("overall", None, None, None, None, "PASS")],
+            "check string, column_name string, rate double, null_count bigint, duplicate_count bigint, "
+            "status string")
+    checks = F.array(*rows)
+    overall = F.struct(
         F.lit("overall").alias("check"), F.lit(None).cast("string").alias("column_name"),
         F.lit(None).cast("double").alias("rate"), F.lit(None).cast("bigint").alias("null_count"),
-        F.lit(None).cast("bigint").alias("duplicate_count"), "status")
-    return checks.unionByName(overall)
+        F.lit(None).cast("bigint").alias("duplicate_count"),
+        F.when(F.exists(checks, lambda r: r["status"] != F.lit("PASS")), F.lit("FAIL"))
+        .otherwise(F.lit("PASS")).alias("status"))
+    # One aggregation produces every figure; the verdict is derived from the same row.
+    return df.agg(*aggs).select(F.inline(F.concat(checks, F.array(overall))))
 
 
 def _absent_row(check: str, column: str):
