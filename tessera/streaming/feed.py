@@ -2,14 +2,14 @@
 
 The feed is read with ``readStream`` and processed in micro-batches. Every job writes
 through ``foreachBatch`` into folders named by batch id, replacing that folder on a
-replay, and keeps its offsets (and any state) in a checkpoint: after a crash the last
+replay, and keeps its offsets in a checkpoint: after a crash the last
 batch is recomputed into the same folder, so a restart neither loses nor double-counts
 messages. The returned DataFrames are batch reads of what the stream landed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.common import scratch_path
@@ -21,16 +21,21 @@ from tessera.plans.feed import ROUTES, payload_schema, route_of
 
 def feed_stream(spark: SparkSession, data_dir: str, table: str = "city_feed",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed table's Parquet files under ``data_dir`` as a streaming source.
+    """The feed table under ``data_dir`` as a streaming source, be it one file or a folder of them.
 
-    New files matching the table name are picked up as they arrive; the schema is taken
-    once from the files already there.
+    A folder is watched itself, so files that arrive later are picked up. A single file can't
+    be a streaming source; its parent folder is watched for exactly that file name. The schema is
+    taken once from what is there.
     """
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    path = f"{data_dir.rstrip('/')}/{table}.parquet"
+    there = spark.read.parquet(path)
+    reader = spark.readStream.schema(there.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    files = there.inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{table}.parquet"):
+        return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir)
+    return reader.parquet(path)
 
 
 def _batch_writer(path: str, fmt: str = "parquet", transform=None):
@@ -41,8 +46,8 @@ def _batch_writer(path: str, fmt: str = "parquet", transform=None):
     return write
 
 
-def _run(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append") -> None:
-    q = (stream.writeStream.outputMode(output_mode).foreachBatch(sink)
+def _run(stream: DataFrame, sink, checkpoint: str) -> None:
+    q = (stream.writeStream.foreachBatch(sink)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:
@@ -61,41 +66,23 @@ def _read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
 # ---------------------------------------------------------------- daily counts
 
 def feed_daily_counts(spark: SparkSession, data_dir: str, checkpoint_path: str | None = None,
-                      output_path: str | None = None) -> DataFrame:
+                      output_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages and distinct payload texts per UTC day of arrival and route.
 
-    Two streaming queries share the source: one counts each micro-batch's messages
-    (stateless), the other drops payloads already seen for that day and route (state
-    kept per day, released once the watermark passes the day) and counts the new ones.
-    The final state is the sum of the per-batch counts.
+    Each micro-batch lands its messages counted per day, route and payload digest. The digests
+    are counted on reading, so neither the order in which files arrive nor a restart matters, and the
+    stream keeps no state.
     """
     root = output_path or scratch_path(spark, "feed-daily-counts")
-    ckpt = checkpoint_path or f"{root}/_checkpoints"
-    src = feed_stream(spark, data_dir).select(
+    keys = ["day", "route", "digest"]
+    src = feed_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger).select(
         utc_date(F.col("received_at")).alias("day"), route_of(F.col("event_type")).alias("route"),
-        "payload", "received_at")
-
-    def count_messages(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("day", "route").agg(F.count(F.lit(1)).alias("messages"))
-
-    _run(src, _batch_writer(f"{root}/messages", transform=count_messages), f"{ckpt}/messages")
-
-    firsts = (src.filter(F.col("payload").isNotNull())
-              .withColumn("day_start", F.to_timestamp(F.col("day")))
-              .withWatermark("day_start", "2 days")
-              .dropDuplicates(["day_start", "route", "payload"]))
-
-    def count_new(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("day", "route").agg(F.count(F.lit(1)).alias("distinct_payloads"))
-
-    _run(firsts, _batch_writer(f"{root}/distinct", transform=count_new), f"{ckpt}/distinct")
-    messages = (_read_batches(spark, f"{root}/messages", "day date, route string, messages bigint")
-                .groupBy("day", "route").agg(F.sum("messages").alias("messages")))
-    distinct = (_read_batches(spark, f"{root}/distinct", "day date, route string, distinct_payloads bigint")
-                .groupBy("day", "route").agg(F.sum("distinct_payloads").alias("distinct_payloads")))
-    return messages.join(distinct, ["day", "route"], "left").select(
-        "day", "route", "messages",
-        F.coalesce(F.col("distinct_payloads"), F.lit(0)).cast("bigint").alias("distinct_payloads"))
+        F.sha2("payload", 256).alias("digest"))
+    _run(src, _batch_writer(f"{root}/counts", transform=lambda batch: batch.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("messages"))), checkpoint_path or f"{root}/_checkpoints")
+    landed = _read_batches(spark, f"{root}/counts", "day date, route string, digest string, messages bigint")
+    return landed.groupBy("day", "route").agg(
+        F.sum("messages").alias("messages"), F.count_distinct("digest").alias("distinct_payloads"))
 
 
 FEED_DAILY_COUNTS_SQL = """
@@ -108,43 +95,33 @@ FROM city_feed GROUP BY ALL
 # ---------------------------------------------------------------- sensor readings
 
 def sensor_daily_readings(spark: SparkSession, data_dir: str, checkpoint_path: str | None = None,
-                          output_path: str | None = None, lateness: str = "5 days") -> DataFrame:
+                          output_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily summary per sensor by event time; redelivered payloads count once.
 
-    IoT messages whose payload parses with a ``sensorId`` are deduplicated on the
-    payload text (state bounded by the event-time watermark, ``lateness`` behind the
-    latest event seen), then aggregated per (sensor, type, day) in update mode. Each
-    micro-batch's updated groups are logged; the final state is the last update of
-    each group.
+    Each micro-batch lands the IoT messages that name a sensor, one row per distinct payload with the
+    greatest ``seq`` it came with. Payloads repeated across batches meet on reading, so messages
+    count in their own day however late they arrive, and the stream keeps no state.
     """
     root = output_path or scratch_path(spark, "sensor-daily-readings")
-    ckpt = checkpoint_path or f"{root}/_checkpoints"
-    src = feed_stream(spark, data_dir)
-    iot = (src.filter(route_of(F.col("event_type")) == "iot")
-           .withColumn("doc", F.from_json("payload", payload_schema("iot")))
-           .filter(F.col("doc.sensorId").isNotNull())
-           .withColumn("event_time", F.to_timestamp(F.col("doc.timestamp")))
-           .filter(F.col("event_time").isNotNull()))
-    readings = (iot.withWatermark("event_time", lateness)
-                .dropDuplicates(["payload", "event_time"])
-                .groupBy(F.col("doc.sensorId").alias("sensor_id"), F.col("doc.sensorType").alias("sensor_type"),
-                         F.to_date(F.substring(F.col("doc.timestamp"), 1, 10)).alias("day"))
-                .agg(F.count(F.lit(1)).alias("readings"),
-                     F.sum("doc.batteryLevel").alias("battery_sum"),
-                     F.count("doc.batteryLevel").alias("battery_n"),
-                     F.max(F.struct("event_time", "seq", F.col("doc.status").alias("status"))).alias("last")))
-    _run(readings.select("sensor_id", "sensor_type", "day", "readings", "battery_sum", "battery_n",
-                         F.col("last.status").alias("last_status")),
-         _batch_writer(f"{root}/updates"), ckpt, output_mode="update")
-    log = _read_batches(spark, f"{root}/updates",
-                        "sensor_id string, sensor_type string, day date, readings bigint, "
-                        "battery_sum double, battery_n bigint, last_status string")
-    w = Window.partitionBy("sensor_id", "sensor_type", "day").orderBy(F.col("batch_id").desc())
-    latest = log.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1")
-    return latest.select(
-        "sensor_id", "sensor_type", "day", "readings",
-        F.when(F.col("battery_n") > 0, F.col("battery_sum") / F.col("battery_n")).alias("avg_battery"),
-        "last_status")
+    doc = F.from_json("payload", payload_schema("iot"))
+    iot = (feed_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
+           .filter(route_of(F.col("event_type")) == "iot").withColumn("doc", doc).filter("doc.sensorId is not null")
+           .select(F.sha2("payload", 256).alias("digest"), "seq", F.struct(
+               F.col("doc.sensorId").alias("sensor_id"), F.col("doc.sensorType").alias("sensor_type"),
+               F.to_date(F.substring("doc.timestamp", 1, 10)).alias("day"),
+               F.to_timestamp_ntz("doc.timestamp").alias("event_time"),
+               F.col("doc.batteryLevel").cast("double").alias("battery"),
+               F.col("doc.status").alias("status")).alias("reading")))
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("digest").agg(F.max("seq").alias("seq"), F.any_value("reading").alias("reading"))
+
+    _run(iot, _batch_writer(f"{root}/readings", transform=distinct), checkpoint_path or f"{root}/_checkpoints")
+    landed = _read_batches(spark, f"{root}/readings", "digest string, seq bigint, reading struct<sensor_id: string, "
+                           "sensor_type: string, day: date, event_time: timestamp_ntz, battery: double, status: string>")
+    return distinct(landed).select("seq", "reading.*").groupBy("sensor_id", "sensor_type", "day").agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("battery").alias("avg_battery"),
+        F.max(F.struct("event_time", "seq", "status"))["status"].alias("last_status"))
 
 
 # ---------------------------------------------------------------- landing by type
