@@ -24,66 +24,68 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(json_kind(text) == F.lit("object"), F.lit(False))
 
 
-def _children(raw: Column, kind: Column) -> Column:
-    """Array of (key, kind, text) for the members of an object or the items of an array.
+#: A number outside strings, after whatever stands before it.
+BARE_NUMBER = r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-])*+)(-?[0-9][0-9.eE+-]*+)'
+#: A whole string, or a character that is no bracket.
+NO_BRACKET = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^\[\]{}]'
 
-    Types come from the variant form; leaf text comes from the string form, which keeps
-    numbers as the JSON parser read them (``41.0`` stays ``41.0``) and strings unquoted.
+
+def _members(node: Column, sep: str) -> Column:
+    """Children of an object or array as an array of nodes; anything else as itself.
+
+    A node has its path, kind and text. Kinds come from the variant form, text from the string form.
     """
-    vm = F.from_json(raw, "map<string,variant>")
-    sm = F.from_json(raw, "map<string,string>")
-    va = F.from_json(raw, "array<variant>")
-    sa = F.from_json(raw, "array<string>")
-
-    def child_kind(v: Column) -> Column:
-        s = F.schema_of_variant(v)
-        return (F.when(s.startswith("OBJECT"), F.lit("object"))
-                .when(s.startswith("ARRAY"), F.lit("array"))
-                .when(s == "VOID", F.lit("null")).otherwise(F.lit("scalar")))
-
-    obj = F.transform(F.map_entries(vm), lambda e: F.struct(
-        e["key"].alias("key"), child_kind(e["value"]).alias("kind"),
-        F.element_at(sm, e["key"]).alias("text")))
-    arr = F.transform(va, lambda x, i: F.struct(
-        i.cast("string").alias("key"), child_kind(x).alias("kind"),
-        F.element_at(sa, i + 1).alias("text")))
-    return F.when(kind == "object", obj).otherwise(arr)
-
-
-def flatten_json_paths(df: DataFrame, id_cols, json_col: str, sep: str = "_",
-                       max_depth: int = 8) -> DataFrame:
+    text = node["text"]
+
+    def child(key: Column, value: Column, as_text: Column) -> Column:
+        shape = F.schema_of_variant(value)
+        kind = (F.when(shape.startswith("OBJECT"), "object").when(shape.startswith("ARRAY"), "array")
+                .when(shape == "VOID", "null").otherwise("scalar"))
+        return F.struct(F.concat_ws(sep, node["path"], key).alias("path"), kind.alias("kind"), as_text.alias("text"))
+
+    strings = F.from_json(text, "map<string,string>")
+    items = F.from_json(text, "array<string>")
+    fields = F.transform(F.map_entries(F.from_json(text, "map<string,variant>")),
+                         lambda e: child(e["key"], e["value"], F.element_at(strings, e["key"])))
+    places = F.transform(F.from_json(text, "array<variant>"),
+                         lambda x, i: child(i.cast("string"), x, F.element_at(items, i + 1)))
+    return F.when(node["kind"] == "object", fields).when(node["kind"] == "array", places).otherwise(F.array(node))
+
+
+def json_depth(text: Column) -> Column:
+    """How many objects and arrays lie inside each other at most, by the brackets outside strings."""
+    brackets = F.split(F.regexp_replace(text, NO_BRACKET, ""), "")
+    step = F.aggregate(
+        brackets, F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")),
+        lambda at, c: F.struct(
+            (at["now"] + F.when(c.isin("{", "["), 1).when(c.isin("}", "]"), -1).otherwise(0)).alias("now"),
+            F.greatest(at["most"], at["now"] + F.when(c.isin("{", "["), 1).otherwise(0)).alias("most")))
+    return step["most"]
+
+
+def flatten_json_paths(df: DataFrame, id_cols, json_col: str, sep: str = "_") -> DataFrame:
     """Every leaf of each JSON document as one row: ``id_cols..., path, value``.
 
     Paths join object keys and 0-based array positions with ``sep`` (``location_lat``,
-    ``tags_0``). Values are text: strings unquoted, numbers and booleans as parsed,
+    ``tags_0``). Values are text: strings unquoted, numbers and booleans as written,
     JSON null as null. Empty objects and arrays give no row. Documents that are not an
-    object or array give no row. Nesting deeper than ``max_depth`` fails the query rather
-    than being cut short.
+    object or array give no row.
+
+    One light pass finds the greatest depth. The documents are then read once, and each level
+    opens what is still an object or array while leaves pass through.
     """
     ids = [F.col(quote(c)) for c in id_cols]
-    cur = (df.select(*ids, F.col(quote(json_col)).alias("__text"))
-           .withColumn("__kind", json_kind(F.col("__text")))
-           .filter(F.col("__kind").isin("object", "array"))
-           .select(*ids, F.lit(None).cast("string").alias("path"), "__kind", "__text"))
-    leaves = []
-    for depth in range(max_depth):
-        step = cur.select(*ids, "path", F.explode(_children(F.col("__text"), F.col("__kind"))).alias("__c"))
-        step = step.select(
-            *ids,
-            F.when(F.col("path").isNull(), F.col("__c.key"))
-             .otherwise(F.concat(F.col("path"), F.lit(sep), F.col("__c.key"))).alias("path"),
-            F.col("__c.kind").alias("__kind"), F.col("__c.text").alias("__text"))
-        leaves.append(step.filter(~F.col("__kind").isin("object", "array")).select(
-            *ids, "path", F.when(F.col("__kind") == "null", F.lit(None).cast("string"))
-            .otherwise(F.col("__text")).alias("value")))
-        cur = step.filter(F.col("__kind").isin("object", "array"))
-        if depth == max_depth - 1:
-            leaves.append(cur.select(*ids, "path", F.raise_error(
-                F.lit(f"JSON nesting deeper than {max_depth} levels")).cast("string").alias("value")))
-    out = leaves[0]
-    for part in leaves[1:]:
-        out = out.unionByName(part)
-    return out
+    text = F.col(quote(json_col))
+    kind = json_kind(text)
+    documents = df.select(*ids, text.alias("__text"), kind.alias("__kind")).filter("__kind in ('object', 'array')")
+    depth = documents.agg(F.max(json_depth(F.col("__text")))).first()[0] or 0
+    nodes = documents.select(*ids, F.struct(
+        F.lit(None).cast("string").alias("path"), F.col("__kind").alias("kind"),
+        F.regexp_replace("__text", BARE_NUMBER, '$1"$2"').alias("text")).alias("__node"))
+    for _ in range(depth):
+        nodes = nodes.select(*ids, F.explode(_members(F.col("__node"), sep)).alias("__node"))
+    return nodes.select(*ids, F.col("__node.path").alias("path"),
+                        F.when(F.col("__node.kind") != "null", F.col("__node.text")).alias("value"))
 
 
 def parse_json_object(df: DataFrame, json_col: str, schema, output: str = "doc") -> DataFrame:
