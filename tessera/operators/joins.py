@@ -67,9 +67,11 @@ def hot_keys(df: DataFrame, key: str, min_share: float = 0.01,
 
 
 def skew_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
-              hot=None, salt_buckets: int = 32, salt_by=None,
-              sample_fraction: float | None = 0.05) -> DataFrame:
-    """Equi-join that spreads hot keys of ``big`` over ``salt_buckets`` tasks.
+              hot=None, salt_buckets: int = 32, salt_by=None) -> DataFrame:
+    """Equi-join that spreads the keys in ``hot`` over ``salt_buckets`` tasks.
+
+    Without ``hot`` the join is left as it is: adaptive execution splits partitions that turn out
+    skewed, and no job runs beforehand. ``hot_keys`` finds the keys where that isn't enough.
 
     Rows of ``big`` with a hot key get a deterministic salt (a hash of ``salt_by``
     columns, all columns by default, so a retried task reproduces it); the matching rows
@@ -78,8 +80,6 @@ def skew_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_join supports inner and left joins")
-    if hot is None:
-        hot = hot_keys(big, key, sample_fraction=sample_fraction)
     if not hot:
         return big.join(small, [key], how)
     k = F.col(quote(key))

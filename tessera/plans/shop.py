@@ -35,13 +35,17 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest version of each order (greatest ``updated_at``), whole rows."""
-    return agg.latest_row(_t(spark, data_dir, "shop_orders"), ["order_id"], "updated_at")
+    """Latest version of each order (greatest ``updated_at``), whole rows, spread by order."""
+    return agg.latest_row(_t(spark, data_dir, "shop_orders").repartition("order_id"), ["order_id"], "updated_at")
 
 
 def distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines with exact copies removed."""
-    return _t(spark, data_dir, "order_items").dropDuplicates()
+    """Order lines with exact copies removed.
+
+    Copies share their order, so one shuffle by order serves both this and what is
+    then computed for each order.
+    """
+    return _t(spark, data_dir, "order_items").repartition("order_id").dropDuplicates()
 
 
 # ---------------------------------------------------------------- order totals
@@ -102,8 +106,8 @@ FROM o LEFT JOIN s ON o.order_id = s.order_id
 def order_line_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines joined to their products (key kept once), repeats kept.
 
-    The best-selling product holds a large share of the lines, so hot product keys are
-    salted across tasks (``skew_join``); lines without a product drop out.
+    The best-selling product holds a large share of the lines; adaptive execution splits
+    its partition. Lines without a product drop out.
     """
     lines = _t(spark, data_dir, "order_items").select(
         "order_item_id", "order_id", "product_id", "quantity", "line_total")
@@ -456,8 +460,8 @@ FROM c LEFT JOIN pc ON c.customer_id = pc.customer_id
 def monthly_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units and net revenue per UTC month, top-level category and currency.
 
-    Lines meet their order (one row per order) and product; the hot best-selling product
-    is salted across tasks in the product join.
+    Lines meet their order (one row per order) and product; adaptive execution splits
+    the partition of the best-selling product.
     """
     orders = (_t(spark, data_dir, "shop_orders").groupBy("order_id")
               .agg(F.min("order_date").alias("order_date"), F.min("currency").alias("currency")))
@@ -608,10 +612,12 @@ FROM shop_orders WHERE customer_id IS NOT NULL GROUP BY customer_id
 def customer_order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One document per customer: current orders, each with its distinct lines, nested.
 
+    Nesting collects distinct lines, so copies need no step of their own.
+
     Lines are nested per order and orders per customer before the joins, so no order or
     line repeats; customers without orders get null.
     """
-    items = agg.nest_children(distinct_lines(spark, data_dir), ["order_id"],
+    items = agg.nest_children(_t(spark, data_dir, "order_items"), ["order_id"],
                               ["product_id", "quantity", "line_total"], "items")
     orders = current_orders(spark, data_dir).filter(F.col("customer_id").isNotNull()).select(
         "order_id", "customer_id", "order_date", "status")
