@@ -81,7 +81,7 @@ def _entropy(ids: np.ndarray, text: np.ndarray, size: np.ndarray) -> np.ndarray:
     many = np.diff(np.append(first, len(both)))
     of = (both[first] >> np.uint64(32)).astype(np.int64)
     part = many / np.maximum(size[of], 1)
-    return np.bincount(of, -part * np.log2(part), len(size))
+    return np.bincount(of, -part * np.log2(part), len(size)).astype(float)
 
 
 def measure(documents: DataFrame, text_col: str = "text", name: str = PIECE_BPE,

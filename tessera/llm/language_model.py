@@ -21,7 +21,6 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
@@ -29,7 +28,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from tessera.common import scratch_path
 from tessera.llm import words as w
 from tessera.llm.graphs import stored
-from tessera.llm.tables import HashTable, shard_of, totals, write_shard
+from tessera.llm.tables import HashTable, by_shard, shard_of, totals, write_shard
 
 #: Hash of the mark that ends every text.
 END = np.uint64(0x9E3779B97F4A7C15)
@@ -229,12 +228,11 @@ def _with_pairs(texts: DataFrame, model: LanguageModel) -> LanguageModel:
                                              ["shard", "number", "total", "freed", "lower"])
 
     def write_weights(batches):
-        held = pa.Table.from_batches(batches)
-        for shard in np.unique(held["shard"].to_numpy()):
-            part = held.filter(pc.equal(held["shard"], shard)).sort_by("number")
-            write_shard(f"{folder}/weights", int(shard), model.spread(part["number"].to_numpy()),
+        for shard, part in by_shard(batches):
+            part = part.sort_by("number")
+            write_shard(f"{folder}/weights", shard, model.spread(part["number"].to_numpy()),
                         **{n: part[n].to_numpy().astype(t) for n, t in WEIGHTS.items()})
-            yield pa.RecordBatch.from_pydict({"shard": [int(shard)]})
+            yield pa.RecordBatch.from_pydict({"shard": [shard]})
 
     fields = "shard int, number bigint, total bigint, freed double, lower double"
     weights.mapInArrow(add_shard, fields).repartitionById(model.word_shards, "shard").mapInArrow(

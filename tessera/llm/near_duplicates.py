@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tessera.common import scratch_path
 from tessera.llm import words as w
 from tessera.llm.graphs import components, stored
-from tessera.llm.tables import HashTable, shard_of, write_shard
+from tessera.llm.tables import HashTable, by_shard, shard_of, write_shard
 
 PERMUTATIONS, ROWS = 64, 4
 BANDS = 2 * PERMUTATIONS // ROWS
@@ -128,11 +128,9 @@ def _write_ids(ids: DataFrame, shards: int) -> str:
                                              ["shard", "key"])
 
     def write(batches):
-        held = pa.Table.from_batches(batches)
-        shard, keys = held["shard"].to_numpy(), held["key"].to_numpy().view(np.uint64)
-        for s in np.unique(shard).tolist():
-            write_shard(folder, s, np.unique(keys[shard == s]))
-            yield pa.RecordBatch.from_pydict({"shard": [s]})
+        for shard, rows in by_shard(batches):
+            write_shard(folder, shard, np.unique(rows["key"].to_numpy().view(np.uint64)))
+            yield pa.RecordBatch.from_pydict({"shard": [shard]})
 
     (ids.mapInArrow(add_shard, "shard int, key bigint").repartitionById(shards, "shard")
      .mapInArrow(write, "shard bigint").collect())

@@ -13,9 +13,12 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 KEY = "key"
 _opened: dict[tuple, "HashTable"] = {}
@@ -71,6 +74,15 @@ def write_shard(folder: str, shard: int, keys: np.ndarray, **values: np.ndarray)
     write_array(folder, f"{shard}.{KEY}", keys.astype(np.uint64))
 
 
+def by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    """The rows that a task received, one table for each value of their column ``shard``."""
+    held = list(batches)
+    if held:
+        table = pa.Table.from_batches(held)
+        for shard in pc.unique(table["shard"]).to_pylist():
+            yield shard, table.filter(pc.equal(table["shard"], shard))
+
+
 class HashTable:
     """Read side of a table: looks up many keys at once."""
 
