@@ -58,8 +58,7 @@ def check_fertility(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is of good quality, learnt from the labelled ones."""
     docs = _table(spark, data_dir, "documents").select("doc_id", _fold(0).alias("held_out"), "text")
-    labels = _table(spark, data_dir, "labels").where("quality is not null").select("doc_id", "quality")
-    model = quality_classifier.train(docs.where("not held_out").join(labels, "doc_id"))
+    model = quality_classifier.train(docs, _table(spark, data_dir, "labels").where(~_fold(0)))
     scored = quality_classifier.score(docs, model)
     return scored.select("doc_id", "held_out", F.col("quality_score").alias("score"),
                          (F.col("quality_score") >= GOOD_FROM).cast("int").alias("predicted"))

@@ -75,12 +75,21 @@ def _fit(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
     return tuple(weights.tolist())
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", rows: int = TRAIN_ROWS) -> QualityModel:
-    """Learn from rows with text and a label of 0 or 1, at most ``rows`` of each label, chosen by hash."""
-    picked = labelled.where(F.length(text_col) > 0).select(
-        F.col(label_col).cast("int").alias("label"), F.substring(text_col, 1, LEARNT_CHARS).alias("text"))
-    found = {label: [r["text"] for r in picked.where(F.col("label") == label).orderBy(F.xxhash64("text")).limit(rows).collect()]
-             for label in (0, 1)}
+def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+          label_col: str = "quality", rows: int = TRAIN_ROWS) -> QualityModel:
+    """Learn from labels of 0 or 1, at most ``rows`` of each, chosen by the hash of their document's id.
+
+    The choice is made on the labels alone. It is small enough to be sent to where the documents are, so
+    no text moves but those that are learnt from. Rows without a label or text don't count.
+    """
+    picked = None
+    for label in (0, 1):
+        some = (labels.where(F.col(label_col) == label).select(id_col, F.col(label_col).cast("int").alias("label"))
+                .orderBy(F.xxhash64(id_col), id_col).limit(rows))
+        picked = some if picked is None else picked.union(some)
+    texts = documents.where(F.length(text_col) > 0).select(id_col, F.substring(text_col, 1, LEARNT_CHARS).alias("text"))
+    learnt = texts.join(F.broadcast(picked), id_col).toPandas().sort_values(id_col)
+    found = {label: learnt["text"][learnt["label"] == label].tolist() for label in (0, 1)}
     model = QualityModel(*(_dictionary(found[label][::2]) for label in (1, 0)))
     held = [(model.features(t), label) for label in (0, 1) for t in found[label][1::2]]
     if not held:

@@ -42,7 +42,7 @@ def test_nothing_to_learn_from(spark):
     assert language_model.score(docs, language_model.train(empty)).count() == 2
     known = language_id.train(empty.withColumn("lang", F.lit("en")))
     assert {r["lang_pred"] for r in language_id.identify(docs, known).collect()} == {"und"}
-    assert quality_classifier.score(docs, quality_classifier.train(empty.withColumn("quality", F.lit(1)))).count() == 2
+    assert quality_classifier.score(docs, quality_classifier.train(docs, empty.withColumn("quality", F.lit(1)))).count() == 2
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
