@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import decontamination, language_id, line_dedup, near_duplicates, packing
 from tessera.llm.graphs import stored
+from tessera.llm.selection import where_id
 
 #: A text of at least so many characters whose best language has a lower score than this is in none of them.
 LEAST_CHARS, LEAST_SCORE = 200, 0.4
@@ -31,14 +32,14 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
     kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    return where_id(docs, kept, "doc_id")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that share a passage with a benchmark item."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     leaks = decontamination.contaminated(docs, benchmark).where("contaminated").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return where_id(docs, leaks, "doc_id", present=False)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

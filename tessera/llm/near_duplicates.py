@@ -25,10 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.common import scratch_path
 from tessera.llm import words as w
 from tessera.llm.graphs import components, stored
-from tessera.llm.tables import HashTable, by_shard, shard_of, write_shard
+from tessera.llm.selection import where_id
 
 PERMUTATIONS, ROWS = 64, 4
 BANDS = 2 * PERMUTATIONS // ROWS
@@ -117,26 +116,6 @@ def forest(sets: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
     return links
 
 
-def _write_ids(ids: DataFrame, shards: int) -> str:
-    """Write distinct ids as a table to look them up in; returns its folder."""
-    folder = scratch_path(ids.sparkSession, "candidate-ids")
-
-    def add_shard(batches):
-        for batch in batches:
-            keys = w.mix(batch.column(0).to_numpy().view(np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array(shard_of(keys, shards)), pa.array(keys.view(np.int64))],
-                                             ["shard", "key"])
-
-    def write(batches):
-        for shard, rows in by_shard(batches):
-            write_shard(folder, shard, np.unique(rows["key"].to_numpy().view(np.uint64)))
-            yield pa.RecordBatch.from_pydict({"shard": [shard]})
-
-    (ids.mapInArrow(add_shard, "shard int, key bigint").repartitionById(shards, "shard")
-     .mapInArrow(write, "shard bigint").collect())
-    return folder
-
-
 def _confirmed(documents: DataFrame, members: DataFrame, n: int, threshold: float) -> DataFrame:
     """Edges a, b that connect the groups inside each set of candidates; members: id, n_shingles, component."""
     weight = F.greatest(F.lit(1.0 / BLOCK_DOCUMENTS), F.col("n_shingles") / F.lit(float(BLOCK_SHINGLES)))
@@ -144,20 +123,14 @@ def _confirmed(documents: DataFrame, members: DataFrame, n: int, threshold: floa
     placed = (members.join(blocks, "component")
               .select("id", "component", "blocks", F.expr("cast(pmod(xxhash64(id), blocks) as int)").alias("block")))
 
-    # Texts never move: every task looks up which of its documents are candidates and passes on their sets alone.
-    shards = max(8, documents.rdd.getNumPartitions())
-    folder = _write_ids(members.select("id"), shards)
 
     def to_sets(batches):
-        wanted = HashTable.open(folder, shards, {})
         for batch in batches:
-            keys = w.mix(batch.column(0).to_numpy().view(np.uint64))
-            order = np.argsort(keys)
-            at = pa.array(np.sort(order[wanted.find(keys[order])[0]]))
-            sets = [s.tobytes() for s in _sets(batch.column(1).take(at), n)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(at), pa.array(sets, pa.binary())], ["id", "shingles"])
+            sets = [s.tobytes() for s in _sets(batch.column(1), n)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
 
-    sets = documents.mapInArrow(to_sets, "id bigint, shingles binary").join(placed, "id")
+    sets = where_id(documents, members.select("id"), "id").mapInArrow(to_sets, "id bigint, shingles binary")
+    sets = sets.join(placed, "id")
     # A document meets each other block of its component in one piece of work, and its own block in all of them.
     pieces = sets.select("id", "shingles", "component", F.explode(F.expr(
         "transform(filter(sequence(0, blocks - 1), x -> blocks = 1 or x != block),"

@@ -13,6 +13,7 @@ from tessera.llm import decontamination, jobs, line_dedup, near_duplicates, pack
 from tessera.llm.graphs import components
 from tessera.llm.near_duplicates import forest
 from tessera.llm.pieces import WORD_BPE, vocabulary_path
+from tessera.llm.selection import where_id
 from tests.conftest import data_dir
 
 ODD = ["", None, "one", "Ünï çödé ΑΣ ΟΔΟΣ", "a b c d\x1fe", "x<|endoftext|>y <|endoftext|>", "don't WE'LL 12345 !!??",
@@ -142,3 +143,12 @@ def test_pipeline_keeps_what_is_clean(spark):
     pieces = corpus_pipeline.run(spark, folder)
     kept = pieces.select("doc_id").distinct().count()
     assert 0.7 * docs.count() < kept < docs.count()
+
+
+@pytest.mark.parametrize("present", [True, False])
+def test_rows_by_id(spark, present):
+    rows = spark.createDataFrame([(i,) for i in [1, 1, -5, 7, None, 0]], "id bigint")
+    ids = spark.createDataFrame([(1,), (-5,), (9,), (None,)], "x bigint")
+    want = [-5, 1, 1] if present else [None, 0, 7]
+    assert [r["id"] for r in where_id(rows, ids, "id", present).orderBy("id").collect()] == want
+    assert where_id(rows, ids.where("false"), "id", present).count() == (0 if present else 6)
