@@ -33,7 +33,7 @@ LEAST_SHARE = 1 / 50_000
 TYPICAL = 1.5
 UNKNOWN = "und"
 #: Counts that a task gathers before it passes them on.
-BATCH_KEYS = 4 << 20
+BATCH_KEYS = 1 << 20
 
 _BYTES = np.arange(256)
 _LETTER = ((_BYTES >= 97) & (_BYTES <= 122)) | (_BYTES >= 0x80)

@@ -55,7 +55,7 @@ class WordPieces:
     while frequent words are nearly always there.
     """
 
-    PLACES, POOL = 1 << 21, 1 << 24
+    PLACES, POOL = 1 << 20, 1 << 23
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
         self.encode = encode
