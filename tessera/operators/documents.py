@@ -63,13 +63,13 @@ def json_depth(text: Column) -> Column:
     return step["most"]
 
 
-def flatten_json_paths(df: DataFrame, id_cols, json_col: str, sep: str = "_") -> DataFrame:
+def flatten_json_paths(df: DataFrame, id_cols, json_col: str, sep: str = "_", keep_empty: bool = False) -> DataFrame:
     """Every leaf of each JSON document as one row: ``id_cols..., path, value``.
 
     Paths join object keys and 0-based array positions with ``sep`` (``location_lat``,
     ``tags_0``). Values are text: strings unquoted, numbers and booleans as written,
-    JSON null as null. Empty objects and arrays give no row. Documents that are not an
-    object or array give no row.
+    JSON null as null. Empty objects and arrays give no row, or with ``keep_empty`` one row with
+    neither path nor value. Documents that are not an object or array give no row.
 
     One light pass finds the greatest depth. The documents are then read once, and each level
     opens what is still an object or array while leaves pass through.
@@ -82,8 +82,9 @@ def flatten_json_paths(df: DataFrame, id_cols, json_col: str, sep: str = "_") ->
     nodes = documents.select(*ids, F.struct(
         F.lit(None).cast("string").alias("path"), F.col("__kind").alias("kind"),
         F.regexp_replace("__text", BARE_NUMBER, '$1"$2"').alias("text")).alias("__node"))
+    explode = F.explode_outer if keep_empty else F.explode
     for _ in range(depth):
-        nodes = nodes.select(*ids, F.explode(_members(F.col("__node"), sep)).alias("__node"))
+        nodes = nodes.select(*ids, explode(_members(F.col("__node"), sep)).alias("__node"))
     return nodes.select(*ids, F.col("__node.path").alias("path"),
                         F.when(F.col("__node.kind") != "null", F.col("__node.text")).alias("value"))
 

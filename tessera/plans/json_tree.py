@@ -1,76 +1,63 @@
 """Flatten every JSON-lines file of a folder tree into one headed CSV per input file.
 
-Lines are read with Spark (recursively, ``*.json``), flattened into (path, value) leaves
-by ``flatten_json_paths`` and regrouped per record; each input file's records are then
-written as one CSV, mirroring the tree, by a grouped pandas step in the task holding that
-file's records. A file's header is the sorted union of its records' paths. Every line is
-reported: bad lines are counted per file, and a bad file never stops the others.
+Spark flattens the lines into paths and values and builds each CSV line as text; the lines then
+stream into files that mirror the tree. A file's header is the sorted union of its records'
+paths. Lines that can't become a record are counted, and never stop the others.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import os
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.documents import flatten_json_paths, json_kind
-
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+from tessera.common import stored
+from tessera.operators.documents import flatten_json_paths, is_json_object
+from tessera.sinks.named_files import write_named_files
+from tessera.sources.files import source_path
 
 
-def json_tree_to_csv(spark: SparkSession, src: str, dest: str) -> DataFrame:
-    """Write ``dest/<relative path>.csv`` per JSON-lines file under ``src``; one status row per file:
-    ``file_path, records, columns, status, bad_records``."""
-    prefix = _local(src).rstrip("/") + "/"
-    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").text(src)
-             .select(F.regexp_replace(_local_col(F.col("_metadata.file_path")), "^" + _escape(prefix), "")
-                     .alias("file_path"),
-                     F.monotonically_increasing_id().alias("line_id"), "value"))
-    lines = lines.withColumn("ok", F.coalesce(json_kind(F.col("value")) == "object", F.lit(False)))
-    status = lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("records"),
-                                            F.count_if(~F.col("ok")).alias("bad_records"))
-    leaves = flatten_json_paths(lines.filter("ok"), ["file_path", "line_id"], "value")
-    records = leaves.groupBy("file_path", "line_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("path", "value"))).alias("rec"))
-    target = _local(dest).rstrip("/")
-
-    def write(pdf: pd.DataFrame) -> pd.DataFrame:
-        rel = pdf["file_path"].iloc[0]
-        pdf = pdf.sort_values("line_id")
-        header = sorted({k for rec in pdf["rec"] for k, _ in _items(rec)})
-        out = os.path.join(target, os.path.splitext(rel)[0] + ".csv")
-        os.makedirs(os.path.dirname(out), exist_ok=True)
-        buf = io.StringIO()
-        w = csv.writer(buf, lineterminator="\n")
-        w.writerow(header)
-        for rec in pdf["rec"]:
-            d = dict(_items(rec))
-            w.writerow(["" if d.get(h) is None else d[h] for h in header])
-        with open(out, "w", encoding="utf-8") as fh:
-            fh.write(buf.getvalue())
-        return pd.DataFrame({"file_path": [rel], "columns": [len(header)]})
+def csv_line(values: Column) -> Column:
+    """An array of texts as one CSV line: nulls are left empty, and text stands in quotes where it must."""
+    def field(value: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.isNull(), "").when((value == "") | value.rlike('[",\r\n]'), quoted).otherwise(value)
 
-    written = records.groupBy("file_path").applyInPandas(write, "file_path string, columns int")
-    return status.join(written, "file_path", "left").select(
-        "file_path", "records", F.coalesce(F.col("columns"), F.lit(0)).cast("int").alias("columns"),
-        F.when(F.col("bad_records") == 0, "ok").otherwise("error").alias("status"), "bad_records")
+    line = F.array_join(F.transform(values, field), ",")
+    # Readers skip empty lines, so a lone missing value is written as empty text.
+    return F.when((F.size(values) == 1) & (line == ""), '""').otherwise(line)
 
 
-def _items(rec):
-    if rec is None:
-        return []
-    return rec.items() if isinstance(rec, dict) else list(rec)
-
-
-def _local_col(c):
-    return F.regexp_replace(c, "^file:", "")
-
+def json_tree_to_csv(spark: SparkSession, src: str, dest: str) -> DataFrame:
+    """Write ``dest/<relative path>.csv`` per ``*.json`` file under ``src``; one status row per file.
 
-def _escape(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
+    Returns ``file_path, records`` (lines read), ``columns`` (header width), ``status`` and ``bad_records``:
+    lines that are no JSON object, or in which two values flatten to the same path. They have no CSV line;
+    an empty object has one without values. The files are written when the function returns. Files
+    without any content are not read.
+    """
+    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").text(src)
+             .select(source_path(src).alias("file_path"), F.monotonically_increasing_id().alias("line"), "value"))
+    leaves = flatten_json_paths(lines.filter(is_json_object(F.col("value"))), ["file_path", "line"], "value",
+                                keep_empty=True)
+    records = leaves.groupBy("file_path", "line").agg(
+        F.collect_list(F.when(F.col("path").isNotNull(), F.struct("path", "value"))).alias("leaves"))
+    unique = F.size(F.array_distinct("leaves.path")) == F.size("leaves")
+    records = stored(records.filter(unique).withColumn("record", F.map_from_entries("leaves")).drop("leaves"), "records")
+
+    good = records.groupBy("file_path").agg(F.count(F.lit(1)).alias("good"))
+    paths = records.select("file_path", F.explode(F.map_keys("record")).alias("path")).distinct()
+    headers = paths.groupBy("file_path").agg(F.sort_array(F.collect_list("path")).alias("header"))
+    files = stored(
+        lines.groupBy("file_path").agg(F.count(F.lit(1)).alias("records"))
+        .join(good, "file_path", "left").join(headers, "file_path", "left")
+        .select("file_path", "records", F.coalesce("good", F.lit(0)).alias("good"),
+                F.coalesce("header", F.array().cast("array<string>")).alias("header")), "files")
+
+    rows = records.join(files.select("file_path", "header"), "file_path").select(
+        "file_path", "line", csv_line(F.transform("header", lambda path: F.col("record")[path])).alias("text"))
+    text = rows.unionByName(files.select("file_path", F.lit(-1).alias("line"), csv_line(F.col("header")).alias("text")))
+    write_named_files(text.select(F.regexp_replace("file_path", r"\.json$", ".csv").alias("path"), "line", "text"),
+                      dest, "line")
+    bad = F.col("records") - F.col("good")
+    return files.select("file_path", "records", F.size("header").alias("columns"),
+                        F.when(bad == 0, "ok").otherwise("error").alias("status"), bad.alias("bad_records"))

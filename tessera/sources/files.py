@@ -7,12 +7,16 @@ Caller options always override the defaults.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera.sources.schemas import named_schema
 
+log = logging.getLogger(__name__)
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``<root>/<name>.parquet``."""
@@ -102,6 +106,17 @@ def read_source(spark: SparkSession, source: str, select_exprs=None, limit: int
     return df
 
 
+def relative_path(path: Column, root: str) -> Column:
+    """What follows ``root`` in a file's path; Spark gives paths as URIs (file:/..., s3a://...)."""
+    return F.regexp_extract(path, "^.*?" + _regex_escape(root.rstrip("/").lstrip("/") + "/") + "(.*)$", 1)
+
+
+def source_path(root: str) -> Column:
+    """For rows just read from files under ``root``: their file's path relative to it."""
+    # The file's URI has odd characters as %XX; a plus sign stands for itself.
+    return relative_path(F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))), root)
+
+
 def read_file_tree(spark: SparkSession, root: str, extension: str | None = None,
                    mindepth: int = 1, maxdepth: int | None = None) -> DataFrame:
     """Files under a folder tree, one row each: ``path, relative_path, name, depth, size``.
@@ -113,9 +128,7 @@ def read_file_tree(spark: SparkSession, root: str, extension: str | None = None,
     if extension:
         reader = reader.option("pathGlobFilter", f"*.{extension.lstrip('.')}")
     files = reader.load(root).select("path", "length")
-    prefix = root.rstrip("/") + "/"
-    # Paths come back as URIs (file:/..., s3a://...); cut everything up to the root.
-    rel = F.regexp_extract("path", "^.*?" + _regex_escape(prefix.lstrip("/")) + "(.*)$", 1)
+    rel = relative_path(F.col("path"), root)
     out = files.select(
         F.col("path"),
         rel.alias("relative_path"),
@@ -139,12 +152,15 @@ def read_csv_dataset(spark: SparkSession, root: str, tables: dict, **options) ->
     ``tables`` maps a name to ``(glob, schema)``. Headers are checked against the schema
     (``enforceSchema=false``): a header whose names or order differ fails the read
     instead of silently rebinding columns by position. Multi-line quoted text with
-    doubled quotes is supported; timestamps may carry fractional seconds.
+    doubled quotes is supported; timestamps may carry fractional seconds and are UTC.
+    The schema of every loaded table is logged.
     """
     opts = {"header": "true", "enforceSchema": "false", "multiLine": "true", "escape": '"',
-            "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "dateFormat": "yyyy-MM-dd"}
+            "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "dateFormat": "yyyy-MM-dd",
+            "timeZone": "UTC"}
     opts.update(options)
     out = {}
     for name, (glob, schema) in tables.items():
         out[name] = spark.read.options(**opts).schema(_schema(spark, schema)).csv(f"{root.rstrip('/')}/{glob}")
+        log.info("table %s: %s", name, out[name].schema.simpleString())
     return out
