@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tessera.common import quote
+from tessera.common import quote, stored
 
 
 def _c(name: str) -> Column:
@@ -131,13 +131,32 @@ def exact_quantiles(df: DataFrame, value: str, probs, by=()) -> DataFrame:
     return quantiles_from_counts(value_counts_long(df, value, by), probs, by)
 
 
+def spread_counts(counts: DataFrame, by=()) -> DataFrame:
+    """Value counts cut into ranges of group and value, numbered in order by ``__part``, and stored.
+
+    For few groups with very many values: ``quantiles_from_counts`` then ranks each range in a task of its own.
+    Group columns are not null.
+    """
+    ranges = counts.repartitionByRange(*[_c(b) for b in by], "__v")
+    return stored(ranges.withColumn("__part", F.spark_partition_id()), "value-counts")
+
+
 def quantiles_from_counts(counts: DataFrame, probs, by=()) -> DataFrame:
-    """``exact_quantiles`` over a (group..., __v, __c) table of value counts."""
+    """``exact_quantiles`` over a (group..., __v, __c) table of value counts, spread or not."""
     by = list(by)
     part = Window.partitionBy(*[_c(b) for b in by])
+    start = F.lit(0)
+    if "__part" in counts.columns:
+        sizes = counts.groupBy(*[_c(b) for b in by], "__part").agg(F.sum("__c").alias("__size"))
+        earlier = part.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+        starts = sizes.select(*[_c(b) for b in by], "__part", F.sum("__size").over(part).alias("__n"),
+                              F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__start"))
+        counts = counts.join(starts, [*by, "__part"])
+        part, start = Window.partitionBy(*[_c(b) for b in by], "__part"), F.col("__start")
+    else:
+        counts = counts.withColumn("__n", F.sum("__c").over(part))
     run = part.orderBy("__v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (counts.withColumn("__hi", F.sum("__c").over(run))
-              .withColumn("__n", F.sum("__c").over(part))
+    ranked = (counts.withColumn("__hi", start + F.sum("__c").over(run))
               .withColumn("__lo", F.col("__hi") - F.col("__c")))
     aggs = [F.max("__n").alias("n")]
     for i, p in enumerate(probs):

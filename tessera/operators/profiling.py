@@ -3,7 +3,7 @@
 The profile reads the table twice at most: one aggregation for counts and moments, and
 one map-side-combined count of (column, value) pairs. Quantiles, the mode, the number
 of distinct values and the median absolute deviation are all derived from that value
-count table, never by gathering a column's raw rows in one task.
+count table, which is stored in ranges of values, so no task ranks a whole column.
 """
 
 from __future__ import annotations
@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.common import quote
-from tessera.operators.aggregates import mean_of, quantiles_from_counts
+from tessera.common import quote, stored
+from tessera.operators.aggregates import mean_of, quantiles_from_counts, spread_counts
 
 PROFILE_COLUMNS = [
     "column_name", "data_type", "count", "missing", "unique", "min", "max", "range", "sum",
@@ -70,15 +70,17 @@ def profile_columns(df: DataFrame, columns, exact: bool = True, accuracy: int =
     cols = list(columns)
     moments = _moments(df, cols)
     counts = _value_counts(df, cols)
+    if exact:
+        counts = spread_counts(counts, ["column_name"])
     mode_unique = _mode_and_unique(counts)
     if exact:
-        q = quantiles_from_counts(counts, _PROBS, by=["column_name"]).select(
-            "column_name", *[F.col(f"q{i}").alias(n) for i, n in enumerate(_PNAMES)])
+        q = stored(quantiles_from_counts(counts, _PROBS, by=["column_name"]).select(
+            "column_name", *[F.col(f"q{i}").alias(n) for i, n in enumerate(_PNAMES)]), "quantiles")
         med = q.select("column_name", F.col("median").alias("__med"))
         dev = (counts.join(med, "column_name")
                .groupBy("column_name", F.abs(F.col("__v") - F.col("__med")).alias("__v"))
                .agg(F.sum("__c").alias("__c")))
-        mad = quantiles_from_counts(dev, [0.5], by=["column_name"]).select(
+        mad = quantiles_from_counts(spread_counts(dev, ["column_name"]), [0.5], by=["column_name"]).select(
             "column_name", F.col("q0").alias("mad"))
     else:
         probs = F.array(*[F.lit(p) for p in _PROBS])
