@@ -7,7 +7,7 @@ trimmed and lower-cased.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -51,10 +51,10 @@ def route_of(event_type: Column) -> Column:
     return F.lower(F.trim(event_type))
 
 
-def typed_messages(feed: DataFrame, route: str) -> DataFrame:
-    """Messages of one route whose payload is a JSON object, parsed as ``doc``."""
+def typed_messages(feed: DataFrame, route: str, *more: str) -> DataFrame:
+    """Messages of one route whose payload is a JSON object, parsed as ``doc``, with ``more`` feed columns."""
     return (feed.filter((route_of(F.col("event_type")) == route) & is_json_object(F.col("payload")))
-            .select("seq", "received_at", F.from_json("payload", payload_schema(route)).alias("doc")))
+            .select("seq", "received_at", *more, F.from_json("payload", payload_schema(route)).alias("doc")))
 
 
 def flatten_weather_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +87,43 @@ def flatten_feedback_json(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_table(spark, data_dir, "city_feed")
     feedback = feed.filter((route_of(F.col("event_type")) == "feedback") & is_json_object(F.col("payload")))
     return flatten_json_paths(feedback, ["seq"], "payload")
+
+
+def sensor_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor's outages: unbroken runs of readings whose status is not ``active``, by event time.
+
+    Redelivered payloads count once. The readings since a sensor's latest active one share a number, so runs
+    come from one running count and a grouping on the same partitioning.
+    """
+    feed = read_table(spark, data_dir, "city_feed")
+    readings = (typed_messages(feed, "iot", "payload").groupBy("payload").agg(
+        F.min("seq").alias("seq"), F.any_value("doc").alias("doc"))
+        .select("seq", F.col("doc.sensorId").alias("sensor_id"), F.col("doc.status").alias("status"),
+                F.try_to_timestamp(F.concat("doc.timestamp", F.lit("Z"))).alias("at"))
+        .dropna().withColumn("up", F.col("status") == "active"))
+    so_far = Window.partitionBy("sensor_id").orderBy("at", "seq").rowsBetween(Window.unboundedPreceding, 0)
+    down = ~F.col("up")
+    runs = readings.withColumn("run", F.count_if("up").over(so_far)).groupBy("sensor_id", "run").agg(
+        F.min(F.when(F.col("up"), F.col("at"))).alias("up_from"), F.min(F.when(down, F.col("at"))).alias("down_from"),
+        F.count_if(down).alias("readings"), F.sort_array(F.collect_set(F.when(down, F.col("status")))).alias("statuses"))
+    by_run = Window.partitionBy("sensor_id").orderBy("run")
+    outages = runs.withColumn("up_again", F.lead("up_from").over(by_run)).filter("readings > 0")
+    return outages.select("sensor_id", F.row_number().over(by_run).alias("outage"), "down_from", "up_again",
+                          "readings", "statuses")
+
+
+SENSOR_DOWNTIME_SQL = """
+WITH i AS (
+  SELECT payload, min(seq) AS seq FROM city_feed
+  WHERE lower(trim(event_type, ' ')) = 'iot' AND json_valid(payload) AND json_type(payload) = 'OBJECT' GROUP BY 1),
+r AS (SELECT seq, payload->>'sensorId' AS sensor_id, payload->>'status' AS status,
+             timezone('UTC', TRY_CAST(payload->>'timestamp' AS TIMESTAMP)) AS t FROM i),
+u AS (SELECT *, count(*) FILTER (WHERE status = 'active') OVER (PARTITION BY sensor_id ORDER BY t, seq) AS run
+      FROM r WHERE sensor_id IS NOT NULL AND status IS NOT NULL AND t IS NOT NULL),
+d AS (SELECT sensor_id, run, min(t) AS down_from, count(*) AS readings, list_sort(list(DISTINCT status)) AS statuses
+      FROM u WHERE status <> 'active' GROUP BY 1, 2)
+SELECT sensor_id, CAST(row_number() OVER (PARTITION BY sensor_id ORDER BY run) AS INTEGER) AS outage, down_from,
+       (SELECT min(t) FROM u WHERE u.sensor_id = d.sensor_id AND u.run = d.run + 1 AND status = 'active') AS up_again,
+       readings, statuses
+FROM d
+"""
