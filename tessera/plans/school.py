@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.common import scratch_path
+from tessera.common import scratch_path, stored
 from tessera.operators import aggregates as agg
 from tessera.operators import quality
+from tessera.operators.joins import lookup_join
 from tessera.sinks.files import write_documents
 from tessera.sources.files import read_table
 
@@ -47,7 +48,7 @@ def class_results(marks: DataFrame, classes: DataFrame, percent_scale: str = "de
         F.sort_array(F.collect_set(F.struct("subject", "marks_obtained"))).alias("progress_report"))
     pct = F.round(F.col("total_marks_obtained").cast("decimal(20,0)") * 100
                   / F.col("__possible").cast("decimal(20,0)"), 2).cast(percent_scale)
-    with_class = per_class.join(classes.select("class_id", "standard", "section"), "class_id", "left")
+    with_class = lookup_join(per_class, classes.select("class_id", "standard", "section"), "class_id")
     return with_class.groupBy("student_id").agg(F.sort_array(F.collect_list(F.struct(
         "standard", "section", "total_marks_obtained", pct.alias("percent"), "progress_report"
     ))).alias("classes"))
@@ -77,9 +78,9 @@ def flat_root_documents(spark: SparkSession, data_dir: str, output_path: str | N
         F.col("sports_team").alias("spartTeam"), F.col("club_membership").alias("clubMembership"),
         F.col("tuition_paid").alias("isTuitionPaid"), F.col("financial_aid").alias("isFinancialAided"),
         F.col("housing_status").alias("housingStatus"))
-    docs = (root.join(phones.withColumnRenamed("student_id", "_id"), "_id", "left")
+    docs = stored(root.join(phones.withColumnRenamed("student_id", "_id"), "_id", "left")
             .join(addrs.withColumnRenamed("student_id", "_id"), "_id", "left")
-            .join(results.withColumnRenamed("student_id", "_id"), "_id", "left"))
+            .join(results.withColumnRenamed("student_id", "_id"), "_id", "left"), "flat-students")
     write_documents(docs, output_path or scratch_path(spark, "student-documents"), format_type="json")
     return docs
 
@@ -97,9 +98,9 @@ def nested_documents(spark: SparkSession, data_dir: str, output_path: str | None
     attrs = ["date_of_birth", "gender", "hair_color", "eye_color", "height", "weight", "hobbies",
              "library_card_number", "meal_plan", "sports_team", "club_membership", "tuition_paid",
              "financial_aid", "housing_status"]
-    docs = base.select(F.col("student_id").alias("_id"), F.struct(
+    docs = stored(base.select(F.col("student_id").alias("_id"), F.struct(
         F.struct("first_name", "last_name").alias("name"),
-        F.struct(*attrs).alias("attributes"), "contact_detail", "address", "classes").alias("student"))
+        F.struct(*attrs).alias("attributes"), "contact_detail", "address", "classes").alias("student")), "nested-students")
     write_documents(docs, output_path or scratch_path(spark, "nested-student-documents"), format_type="json")
     return docs
 

@@ -82,7 +82,7 @@ def write_csv_split(df: DataFrame, path: str, max_file_bytes: int, compression:
 
 def csv_file_report(spark: SparkSession, path: str) -> DataFrame:
     """Per CSV file under ``path``: file name, data rows (header excluded) and stored bytes."""
-    rows = (spark.read.option("header", "true").csv(path)
+    rows = (spark.read.options(header="true", multiLine="true").csv(path)
             .select(F.col("_metadata.file_name").alias("file_name"))
             .groupBy("file_name").agg(F.count(F.lit(1)).alias("rows")))
     sizes = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv*").load(path)
