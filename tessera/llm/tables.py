@@ -20,23 +20,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tessera.sinks.named_files import file_system
+
 KEY = "key"
 _opened: dict[tuple, "HashTable"] = {}
 
 
-def _store(uri: str):
-    """File system and path behind a URI, as pyarrow names them."""
-    from pyarrow import fs
-
-    kind = urlparse(uri).scheme
-    if kind in ("", "file"):
-        return fs.LocalFileSystem(), urlparse(uri).path
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-
-
 def write_array(folder: str, name: str, values: np.ndarray) -> None:
     """Write one raw array; a reader sees the whole file or none."""
-    store, root = _store(folder)
+    store, root = file_system(folder)
     store.create_dir(root, recursive=True)
     part = f"{root}/.{name}-{uuid.uuid4().hex}"
     with store.open_output_stream(part) as out:
@@ -48,7 +40,7 @@ def map_array(folder: str, name: str, dtype) -> np.ndarray:
     """Memory-map one raw array read-only. A shard without keys has no file: an empty array."""
     from pyarrow.fs import FileType
 
-    store, root = _store(folder)
+    store, root = file_system(folder)
     path = f"{root}/{name}"
     if store.get_file_info(path).type == FileType.NotFound:
         return np.zeros(0, dtype)
