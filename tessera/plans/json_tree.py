@@ -35,8 +35,10 @@ def json_tree_to_csv(spark: SparkSession, src: str, dest: str) -> DataFrame:
     an empty object has one without values. The files are written when the function returns. Files
     without any content are not read.
     """
-    lines = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").text(src)
-             .select(source_path(src).alias("file_path"), F.monotonically_increasing_id().alias("line"), "value"))
+    # A tree may have very many small files, so they are opened once.
+    lines = stored(
+        spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").text(src)
+        .select(source_path(src).alias("file_path"), F.monotonically_increasing_id().alias("line"), "value"), "lines")
     leaves = flatten_json_paths(lines.filter(is_json_object(F.col("value"))), ["file_path", "line"], "value",
                                 keep_empty=True)
     records = leaves.groupBy("file_path", "line").agg(
