@@ -3,11 +3,13 @@
 Two zstandard dictionaries are built, one from text labelled good and one from text labelled bad. A text is
 cut into blocks, each compressed with either dictionary. The difference of the two sizes over their sum says which
 of them the text resembles. A logistic curve, fitted on labelled texts that the dictionaries haven't seen,
-turns it into a probability, with the plain compression ratio beside it, which tells repetition from prose.
+turns it into a probability, with the logarithm of the plain compression ratio beside it, which tells repetition
+from prose.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -21,8 +23,13 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 #: Scoring reads whole texts.
 TRAIN_ROWS, LEARNT_CHARS = 4000, 4000
 DICTIONARY_BYTES, LEVEL = 512 << 10, 6
-#: Bytes compressed at a time, so that what a text itself repeats doesn't hide how the dictionaries differ.
-BLOCK = 1024
+#: Bytes compressed at a time with the dictionaries, so that what a text itself repeats doesn't hide how they differ,
+#: and without one, so that the ratio doesn't depend on the length of the text.
+BLOCK, PLAIN_BLOCK = 256, 4096
+
+
+def _size(compressor, data: bytes, block: int) -> int:
+    return sum(len(compressor.compress(data[i:i + block])) for i in range(0, len(data), block))
 
 
 @dataclass
@@ -46,14 +53,14 @@ class QualityModel:
         return {"good": self.good, "bad": self.bad, "weights": self.weights}
 
     def features(self, text: str | None) -> tuple[float, float, float]:
-        """Constant, difference of the compressed sizes over their sum, plain compressed size over the size."""
+        """Constant, difference of the compressed sizes over their sum, logarithm of the plain size over the text's."""
         data = (text or "").encode()
         if not data:
-            return 1.0, 0.0, 1.0
+            return 1.0, 0.0, 0.0
         plain, good, bad = self.compressors
-        blocks = [data[i:i + BLOCK] for i in range(0, len(data), BLOCK)]
-        with_good, with_bad = (sum(len(c.compress(b)) for b in blocks) for c in (good, bad))
-        return 1.0, 10 * (with_bad - with_good) / (with_bad + with_good), len(plain.compress(data)) / len(data)
+        with_good, with_bad = _size(good, data, BLOCK), _size(bad, data, BLOCK)
+        ratio = _size(plain, data, PLAIN_BLOCK) / len(data)
+        return 1.0, 10 * (with_bad - with_good) / (with_bad + with_good), math.log(ratio)
 
     def score(self, features: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(features @ np.array(self.weights), -30, 30)))
