@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-import gzip
+import csv
 import io
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.common import quote
+from tessera.sinks.named_files import file_system, write_split_files
+
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:
     """Parquet, optionally in ``key=value`` partition folders."""
@@ -49,45 +52,16 @@ def write_documents(df: DataFrame, path_or_collection: str, id_col: str | None =
         w.option("collection", path_or_collection).save()
 
 
-def _gzip_bytes_per_row(df: DataFrame, sample_rows: int = 2000) -> float:
-    """Compressed CSV bytes per row, measured on a bounded sample of rows."""
-    sample = df.limit(sample_rows).select(F.to_csv(F.struct(*df.columns)).alias("l")).collect()
-    if not sample:
-        return 1.0
-    text = "\n".join(r["l"] for r in sample).encode("utf-8") + b"\n"
-    buf = io.BytesIO()
-    with gzip.GzipFile(fileobj=buf, mode="wb") as gz:
-        gz.write(text)
-    return max(1.0, len(buf.getvalue()) / len(sample))
-
-
-def write_csv_split(df: DataFrame, path: str, max_file_bytes: int, compression: str = "gzip",
-                    mode: str = "errorifexists") -> DataFrame:
-    """Headed CSV files that roll over at a soft size limit; one row per written file.
+def write_csv_split(df: DataFrame, path: str, max_file_bytes: int) -> DataFrame:
+    """Headed gzip CSV files that roll over at a soft size limit; file_name, rows, bytes of each written file.
 
-    The limit becomes ``maxRecordsPerFile`` from the compressed size of a bounded sample
-    of rows, so a file passes the limit by at most that estimate's error. Every file
-    starts with the header. Returns ``file_name, rows, bytes`` (bytes as stored).
+    Files are measured as they are written, so rows of any length keep to the limit (see ``write_split_files``).
+    Times are written in UTC. An existing path is an error and is left unchanged.
     """
-    per_row = _gzip_bytes_per_row(df) if compression == "gzip" else None
-    if per_row is None:
-        sample = df.limit(2000).select(F.avg(F.length(F.to_csv(F.struct(*df.columns))) + 1)).first()[0]
-        per_row = float(sample or 1.0)
-    records = max(1, int(max_file_bytes // per_row))
-    (df.write.mode(mode).option("header", "true").option("compression", compression)
-     .option("maxRecordsPerFile", records).csv(path))
-    spark = df.sparkSession
-    return csv_file_report(spark, path)
-
-
-def csv_file_report(spark: SparkSession, path: str) -> DataFrame:
-    """Per CSV file under ``path``: file name, data rows (header excluded) and stored bytes."""
-    rows = (spark.read.options(header="true", multiLine="true").csv(path)
-            .select(F.col("_metadata.file_name").alias("file_name"))
-            .groupBy("file_name").agg(F.count(F.lit(1)).alias("rows")))
-    sizes = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv*").load(path)
-             .select(F.element_at(F.split("path", "/"), -1).alias("file_name"),
-                     F.col("length").alias("bytes")))
-    return sizes.join(rows, "file_name", "left").select(
-        "file_name", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
-        F.col("bytes").cast("bigint").alias("bytes"))
+    store, folder = file_system(path)
+    if store.get_file_info(folder).type.name != "NotFound":
+        raise FileExistsError(path)
+    header = io.StringIO()
+    csv.writer(header, lineterminator="").writerow(df.columns)
+    lines = df.select(F.to_csv(F.struct(*map(quote, df.columns)), {"timeZone": "UTC", "escape": '"'}).alias("line"))
+    return write_split_files(lines, path, header.getvalue(), max_file_bytes)

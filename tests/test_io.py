@@ -65,6 +65,27 @@ def test_write_csv_split_laws(spark, scratch):
     assert spark_rows(back) == spark_rows(spark.read.parquet(d + "/order_items.parquet"))
 
 
+def test_split_files_keep_to_the_limit_when_rows_grow(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tessera.sinks.files import write_csv_split
+    rows = spark.range(0, 12_000, 1, 2).select(
+        "id", F.when(F.col("id") % 6000 < 3000, "short").otherwise(F.repeat(F.sha2(F.col("id").cast("string"), 512), 2))
+        .alias('a "name", quoted'), F.lit('line\nbreak, "quotes" and \\').alias("text"))
+    path = os.path.join(scratch, "rolled")
+    files = write_csv_split(rows, path, 50_000).collect()
+    assert sum(f["rows"] for f in files) == 12_000 and len(files) > 4
+    # A batch of the longest rows takes about 80 kB.
+    assert max(f["bytes"] for f in files) < 50_000 + 100_000
+    assert {f["file_name"]: f["bytes"] for f in files} == {
+        n: os.path.getsize(os.path.join(path, n)) for n in os.listdir(path) if n.endswith(".gz")}
+    back = spark.read.options(header="true", multiLine="true", escape='"').csv(path)
+    assert back.columns == rows.columns
+    assert back.select(F.col("id").cast("bigint"), *map(F.col, map("`{}`".format, rows.columns[1:]))).exceptAll(rows).isEmpty()
+    with pytest.raises(FileExistsError):
+        write_csv_split(rows, path, 50_000)
+
+
 def test_create_table_modes(spark, scratch):
     from tessera.sinks.tables import create_database, create_table
     from tessera.sources.schemas import shop_schema
