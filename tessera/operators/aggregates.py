@@ -301,6 +301,21 @@ def partition_totals(df: DataFrame, keys, totals) -> DataFrame:
     return df.withColumns({name: F.sum(expr).over(w) for name, expr in totals.items()})
 
 
+def running_count(df: DataFrame, name: str, flag: Column, keys, bucket: str, order_by) -> DataFrame:
+    """Attach how many rows of the group, up to and including each row, have ``flag``.
+
+    ``bucket`` is a column that never falls in the order of ``order_by``, such as the day of a time. A task orders
+    one bucket of a group, and the buckets before it add their totals, so a group may be of any size. Keys and
+    buckets are not null.
+    """
+    totals = df.groupBy(*keys, bucket).agg(F.count_if(flag).alias("__n"))
+    before = totals.select(*keys, bucket, (F.sum("__n").over(Window.partitionBy(*keys).orderBy(bucket))
+                                           - F.col("__n")).alias("__before"))
+    so_far = Window.partitionBy(*keys, bucket).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    return (df.withColumn(name, F.count_if(flag).over(so_far)).join(before, [*keys, bucket])
+            .withColumn(name, F.col(name) + F.col("__before")).drop("__before"))
+
+
 def sort_rows(df: DataFrame, order_by) -> DataFrame:
     """Global sort (range-partitioned by Spark)."""
     return df.orderBy(*order_by)

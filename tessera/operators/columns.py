@@ -6,7 +6,7 @@ import warnings
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType, TimestampType
 
 from tessera.common import quote
 
@@ -59,13 +59,16 @@ def cast_columns(df: DataFrame, column_types, strict: bool = False) -> DataFrame
     """Cast columns in place; unknown names are skipped.
 
     By default a value that does not convert becomes null (``try_cast``); with
-    ``strict`` the query fails on such a value instead.
+    ``strict`` the query fails on such a value instead. Text times without a zone are in UTC.
     """
     changes = {}
     for name, dtype in column_types.items():
         if name in df.columns:
             c = F.col(quote(name))
             changes[name] = c.cast(dtype) if strict else c.try_cast(dtype)
+            if dtype in ("timestamp", TimestampType()) and df.schema[name].dataType == StringType():
+                in_utc = F.concat(F.trim(c), F.when(c.contains(":"), "Z").otherwise("T00:00:00Z"))
+                changes[name] = F.coalesce(in_utc.try_cast(dtype), changes[name])
     return df.withColumns(changes) if changes else df
 
 

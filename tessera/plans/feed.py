@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.functions.dates import utc_date
+from tessera.operators.aggregates import running_count
 from tessera.operators.columns import flatten_structs
 from tessera.operators.documents import flatten_json_paths, is_json_object
 from tessera.sources.files import read_table
@@ -92,24 +94,26 @@ def flatten_feedback_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor's outages: unbroken runs of readings whose status is not ``active``, by event time.
 
-    Redelivered payloads count once. The readings since a sensor's latest active one share a number, so runs
-    come from one running count and a grouping on the same partitioning.
+    Redelivered payloads count once. The readings since a sensor's latest active one share a number, by which they
+    are grouped. Readings and outages are counted day by day, so no task orders all readings of a sensor.
     """
     feed = read_table(spark, data_dir, "city_feed")
     readings = (typed_messages(feed, "iot", "payload").groupBy("payload").agg(
         F.min("seq").alias("seq"), F.any_value("doc").alias("doc"))
         .select("seq", F.col("doc.sensorId").alias("sensor_id"), F.col("doc.status").alias("status"),
                 F.try_to_timestamp(F.concat("doc.timestamp", F.lit("Z"))).alias("at"))
-        .dropna().withColumn("up", F.col("status") == "active"))
-    so_far = Window.partitionBy("sensor_id").orderBy("at", "seq").rowsBetween(Window.unboundedPreceding, 0)
+        .dropna().withColumn("up", F.col("status") == "active").withColumn("day", utc_date("at")))
     down = ~F.col("up")
-    runs = readings.withColumn("run", F.count_if("up").over(so_far)).groupBy("sensor_id", "run").agg(
-        F.min(F.when(F.col("up"), F.col("at"))).alias("up_from"), F.min(F.when(down, F.col("at"))).alias("down_from"),
+    runs = running_count(readings, "run", F.col("up"), ["sensor_id"], "day", ["at", "seq"])
+    # An active reading ends the run before it.
+    belongs = F.when(F.col("up"), F.col("run") - 1).otherwise(F.col("run"))
+    outages = runs.withColumn("run", belongs).groupBy("sensor_id", "run").agg(
+        F.min(F.when(down, F.col("at"))).alias("down_from"), F.min(F.when(F.col("up"), F.col("at"))).alias("up_again"),
         F.count_if(down).alias("readings"), F.sort_array(F.collect_set(F.when(down, F.col("status")))).alias("statuses"))
-    by_run = Window.partitionBy("sensor_id").orderBy("run")
-    outages = runs.withColumn("up_again", F.lead("up_from").over(by_run)).filter("readings > 0")
-    return outages.select("sensor_id", F.row_number().over(by_run).alias("outage"), "down_from", "up_again",
-                          "readings", "statuses")
+    outages = outages.filter("readings > 0").withColumn("day", utc_date("down_from"))
+    numbered = running_count(outages, "outage", F.lit(True), ["sensor_id"], "day", ["run"])
+    return numbered.select("sensor_id", F.col("outage").cast("int").alias("outage"), "down_from", "up_again",
+                           "readings", "statuses")
 
 
 SENSOR_DOWNTIME_SQL = """

@@ -186,3 +186,26 @@ def test_profile_exact_matches_python(spark):
     r = profiling.profile_columns(df, ["x"]).first()
     assert (r["count"], r.missing, r.unique, r["mode"], r.median) == (5, 1, 4, 2.0, 2.0)
     assert r.q25 == 2.0 and r.q75 == 3.0 and r.iqr == 1.0 and r.mad == 1.0
+
+
+def test_cast_columns_reads_times_without_a_zone_in_utc(spark):
+    from tessera.operators.columns import cast_columns
+    texts = ["2024-03-10 02:30:00", "2024-03-10", "2024-03-10T02:30:00+02:00", " 2024-03-10 02:30:00.5 ", "soon", None]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = cast_columns(spark.createDataFrame([(t,) for t in texts], "at string"), {"at": "timestamp"})
+        micros = [r[0] for r in rows.selectExpr("unix_micros(at)").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    midnight = 1_710_028_800_000_000
+    assert micros == [midnight + 9_000_000_000, midnight, midnight + 1_800_000_000, midnight + 9_000_500_000, None, None]
+
+
+def test_running_count_over_buckets(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.operators.aggregates import running_count
+    rows = spark.range(100).select("id", (F.col("id") % 2).alias("k"), F.floor(F.col("id") / 9).alias("part"))
+    out = running_count(rows, "n", F.col("id") % 3 == 0, ["k"], "part", ["id"]).collect()
+    assert len(out) == 100
+    assert all(r["n"] == sum(i % 3 == 0 for i in range(r["k"], r["id"] + 1, 2)) for r in out)
