@@ -65,7 +65,7 @@ def test_quality_of_unseen_documents(spark):
     labels = spark.read.parquet(data_dir("sf0.1") + "/labels.parquet")
     rows = jobs.classify_quality(spark, data_dir("sf0.1")).where("held_out").join(labels, "doc_id").toPandas()
     good, bad = rows[rows.quality == 1], rows[rows.quality == 0]
-    assert (good.predicted == 1).mean() > 0.98 and (bad.predicted == 0).mean() > 0.7
+    assert (good.predicted == 1).mean() > 0.98 and (bad.predicted == 0).mean() > 0.88
 
 
 def _counted(text):
