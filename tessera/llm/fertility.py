@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -24,7 +24,7 @@ BANDS = {"chars_per_token": (4.0, 6.0), "entropy": (2.0, 12.0)}
 #: Single-byte tokens above the upper quartile of the group that a text may have, as a share of its tokens.
 BYTE_SHARE_ABOVE = 0.05
 MEASURES = ["chars_per_token", "byte_share", "entropy"]
-#: Groups with fewer documents are judged by the bands of all documents.
+#: With fewer documents a group's spread and its change with length are those of all groups. Its level is its own.
 LEAST_DOCUMENTS = 100
 
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
@@ -114,14 +114,37 @@ def measure(documents: DataFrame, text_col: str = "text", name: str = PIECE_BPE,
     return documents.select(*kept.columns, text_col).mapInArrow(run, schema)
 
 
-def _by_group(rows: DataFrame, measured: DataFrame, keys: list[str], aggregates: dict[str, Column]) -> DataFrame:
-    """Add aggregates of each row's group; those of all groups together where its group is small."""
-    own = rows.groupBy("band_group", *keys).agg(F.count("*").alias("n"), *(c.alias(n) for n, c in aggregates.items()))
-    rest = rows.groupBy(*keys).agg(*(c.alias(f"{n}_all") for n, c in aggregates.items()))
-    own = own.where(F.col("n") >= LEAST_DOCUMENTS).drop("n")
-    joined = measured.join(own, ["band_group", *keys], "left")
-    joined = joined.join(rest, keys, "left") if keys else joined.crossJoin(F.broadcast(rest))
-    return joined.select(*measured.columns, *(F.coalesce(n, f"{n}_all").alias(n) for n in aggregates))
+def _lines(rows: DataFrame) -> DataFrame:
+    """band_group, octave, small, and slope and start of each measure's usual line over the log of the token count.
+
+    Where a group has fewer than LEAST_DOCUMENTS texts in an octave, its own nearest octaves are added until there are
+    enough. Groups that are smaller than that altogether get the mean line of the others, which tells how a measure
+    changes with length, but not its level. Every group counts the same in each octave of that mean.
+    """
+    sums = {"n": F.count("*"), "x": F.sum("log"), "xx": F.sum(F.col("log") * F.col("log"))}
+    for m in BANDS:
+        sums |= {f"{m}_y": F.sum(m), f"{m}_xy": F.sum(F.col(m) * F.col("log"))}
+    parts = rows.groupBy("band_group", "octave").agg(*(c.alias(n) for n, c in sums.items()))
+    wanted = parts.select("band_group").distinct().crossJoin(parts.select(F.col("octave").alias("at")).distinct())
+    distance = F.abs(F.col("octave") - F.col("at"))
+    nearest = Window.partitionBy("band_group", "at").orderBy(distance)
+    pooled = wanted.join(parts, "band_group").withColumns({n: F.sum(n).over(nearest) for n in sums})
+    # The nearest octaves that are enough; else all of them, which is the farthest distance.
+    order = F.when(F.col("n") >= LEAST_DOCUMENTS, distance).otherwise(1000 - distance)
+    pooled = pooled.groupBy("band_group", "at").agg(F.max("n").alias("total"), F.min_by(F.struct(*sums), order).alias("s"))
+    pooled = pooled.select("band_group", F.col("at").alias("octave"), "total", "s.*")
+    spread = F.col("n") * F.col("xx") - F.col("x") * F.col("x")
+    slopes = {f"{m}_slope": F.when(spread > 1e-6 * F.col("n"), (F.col("n") * F.col(f"{m}_xy") - F.col("x") * F.col(f"{m}_y"))
+                                   / spread).otherwise(0.0) for m in BANDS}
+    lines = pooled.withColumns(slopes).withColumns(
+        {f"{m}_start": (F.col(f"{m}_y") - F.col(f"{m}_slope") * F.col("x")) / F.col("n") for m in BANDS})
+    names = [f"{m}_{part}" for m in BANDS for part in ("slope", "start")]
+    small = F.col("total") < LEAST_DOCUMENTS
+    mean = lines.where(~small).groupBy("octave").agg(
+        *((F.sum(F.col(n) * F.col("total")) / F.sum("total")).alias(f"{n}_mean") for n in names))
+    return lines.join(mean, "octave", "left").select(
+        "band_group", "octave", small.alias("small"),
+        *(F.when(small, F.coalesce(f"{n}_mean", F.lit(0.0))).otherwise(F.col(n)).alias(n) for n in names))
 
 
 def quality_rules(documents: DataFrame, text_col: str = "text", lang_col: str = "lang", name: str = PIECE_BPE,
@@ -131,24 +154,31 @@ def quality_rules(documents: DataFrame, text_col: str = "text", lang_col: str =
     ``base_failed``: fewer than 50 words, or over half of them in runs of three that recur. ``kept`` is false
     for these and for texts with a measure outside the band of their group. The group is the language, or
     the main script where that is null. What is usual depends on the length of a text: within each doubling
-    of the token count it follows a straight line. Null texts have no words.
+    of the token count it follows a straight line through texts of the same group. The only text of a group
+    has nothing to be compared with and stays inside. Null texts have no words.
     """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     measured = stored(measure(documents, text_col, name, vocabularies).withColumn("base_failed", failed), "fertility")
     log = F.log2(F.greatest("n_tokens", F.lit(1)))
     rows = measured.withColumns({"band_group": F.coalesce(F.col(lang_col), F.concat(F.lit("script:"), "script")),
                                  "log": log, "octave": F.floor(log)})
-    lines = {f"{m}_{part}": line(m, "log") for m in BANDS
-             for part, line in (("slope", F.regr_slope), ("start", F.regr_intercept))}
-    rows = _by_group(rows.where("not base_failed"), rows, ["octave"], lines)
-    rows = rows.withColumns({f"{m}_off": (F.col(m) - F.col(f"{m}_start") - F.col(f"{m}_slope") * F.col("log"))
-                             * F.sqrt("n_tokens") for m in BANDS})
-    quartiles = {f"{m}_quartiles": F.percentile_approx(column, [0.25, 0.5, 0.75], 1000)
-                 for m, column in [*((m, f"{m}_off") for m in BANDS), ("byte_share", "byte_share")]}
-    rows = _by_group(rows.where("not base_failed"), rows, [], quartiles)
+    rows = rows.join(_lines(rows.where("not base_failed")), ["band_group", "octave"], "left")
+    rows = rows.withColumns({f"{m}_off": F.col(m) - F.col(f"{m}_start") - F.col(f"{m}_slope") * F.col("log") for m in BANDS})
+    levels = rows.where("small and not base_failed").groupBy("band_group").agg(
+        *(F.percentile_approx(f"{m}_off", 0.5, 1000).alias(f"{m}_level") for m in BANDS))
+    rows = rows.join(levels, "band_group", "left").withColumns(
+        {f"{m}_off": (F.col(f"{m}_off") - F.coalesce(f"{m}_level", F.lit(0.0))) * F.sqrt("n_tokens") for m in BANDS})
+    good = rows.where("not base_failed")
+    quartiles = {f"{c}_quartiles": F.percentile_approx(c, [0.25, 0.5, 0.75], 1000) for c in (f"{m}_off" for m in BANDS)}
+    own = good.groupBy("band_group").agg(
+        *(c.alias(f"{n}_own") for n, c in quartiles.items()),
+        F.percentile_approx("byte_share", [0.25, 0.5, 0.75], 1000).alias("byte_share_quartiles"))
+    rows = rows.join(own, "band_group", "left").crossJoin(
+        F.broadcast(good.agg(*(c.alias(f"{n}_all") for n, c in quartiles.items()))))
+    rows = rows.withColumns({n: F.when(F.col("small"), F.col(f"{n}_all")).otherwise(F.col(f"{n}_own")) for n in quartiles})
     inside = F.col("byte_share") <= F.col("byte_share_quartiles")[2] + BYTE_SHARE_ABOVE
     for m, (below, above) in BANDS.items():
-        low, middle, high = (F.col(f"{m}_quartiles")[i] for i in range(3))
+        low, middle, high = (F.col(f"{m}_off_quartiles")[i] for i in range(3))
         inside &= F.col(f"{m}_off").between(middle - below * (high - low), middle + above * (high - low))
     # Too few documents to tell what is usual: nothing speaks against a text.
     return rows.select(*measured.columns, (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"))

@@ -91,3 +91,14 @@ def test_noise_leaves_the_bands(spark):
     judged = fertility.quality_rules(docs).where("not base_failed").join(labels, "doc_id")
     share = {r["quality"]: r["kept"] for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
     assert share[1] > 0.97 and share[0] < 0.1
+
+
+def test_long_and_rare_texts_are_judged_by_their_own_language(spark):
+    """Few texts of a language, or of its longest lengths, aren't measured against other languages."""
+    labels = spark.read.parquet(data_dir("sf0.1") + "/labels.parquet")
+    docs = spark.read.parquet(data_dir("sf0.1") + "/documents.parquet").join(labels, "doc_id", "left")
+    rare = (F.col("quality") == 1) & (F.crc32(F.col("doc_id").cast("string")) % 10 == 0)
+    judged = fertility.quality_rules(docs.where((F.col("lang") != "es") | rare)).where("quality = 1 and not base_failed").toPandas()
+    spanish, long = judged[judged.lang == "es"], judged[judged.n_tokens >= 4096]
+    assert 20 < len(spanish) < 100 and spanish.kept.mean() > 0.95
+    assert len(long) > 50 and long.kept.mean() > 0.95
