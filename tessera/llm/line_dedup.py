@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Share of a site's pages above which a line is boilerplate, and the least number of pages for it.
-RATIO, LEAST_PAGES = 0.02, 10
+#: Share of a site's pages above which a line is boilerplate. On fewer pages than the second number it may be chance.
+RATIO, LEAST_PAGES = 0.02, 3
 
 
 def boilerplate(pages: DataFrame, site_col: str = "source", text_col: str = "text", ratio: float = RATIO,

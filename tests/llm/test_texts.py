@@ -123,6 +123,13 @@ def test_boilerplate_lines_go_where_a_site_repeats_them(spark):
     assert left[40] == ("Menu\nstory", 0) and left[41] == ("Menu\nend", 0) and left[42] == (None, 0)
 
 
+def test_small_sites_lose_their_footer(spark):
+    rows = [(i, "small", f"story {i}\nshared {i // 2}\nFooter") for i in range(5)]
+    pages = spark.createDataFrame(rows, "doc_id int, source string, text string")
+    left = {r["doc_id"]: (r["text"], r["n_lines_dropped"]) for r in line_dedup.drop_boilerplate(pages).collect()}
+    assert left == {i: (f"story {i}\nshared {i // 2}", 1) for i in range(5)}
+
+
 def test_urls(spark):
     urls = ["http://a.com/x", "https://Example.COM/en/1?q=://b", "https://www.example.com/en/", "ftp://x.example.net/es/#f",
             "http://example.net/es", "http://com", "no scheme.com/", None, "http://m.adult-x.example.org/", "http://adults.org/pills"]
