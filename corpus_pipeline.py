@@ -24,8 +24,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take the lines that many documents of a source share out of the texts."""
-    left = line_dedup.drop_boilerplate(docs)
+    """Take the lines that many documents of a source share out of the texts; drop texts that held nothing else."""
+    left = line_dedup.drop_boilerplate(docs).where("n_lines_dropped = 0 or text != ''")
     return left.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 

@@ -37,7 +37,7 @@ def drop_boilerplate(pages: DataFrame, site_col: str = "source", text_col: str =
                      least_pages: int = LEAST_PAGES) -> DataFrame:
     """``pages`` without their sites' boilerplate lines, with n_lines_dropped.
 
-    All rows and columns stay. A text that consists of boilerplate alone is left as it is, a null text stays
+    All rows and columns stay. A text that consists of boilerplate alone becomes empty, a null text stays
     null, and pages without a site count as one site.
     """
     listed = (boilerplate(pages, site_col, text_col, ratio, least_pages).groupBy("site")
@@ -45,8 +45,9 @@ def drop_boilerplate(pages: DataFrame, site_col: str = "source", text_col: str =
     joined = pages.join(listed, pages[site_col].eqNullSafe(listed["site"]), "left")
     lines = F.split(F.col(text_col), "\n")
     left = F.filter(lines, lambda x: F.trim(x).eqNullSafe("") | ~F.array_contains("_lines", F.xxhash64(F.trim(x))))
-    changed = F.col("_lines").isNotNull() & (F.size(left) < F.size(lines)) & F.exists(left, lambda x: F.trim(x) != "")
+    changed = F.col("_lines").isNotNull() & (F.size(left) < F.size(lines))
+    text = F.when(F.exists(left, lambda x: F.trim(x) != ""), F.array_join(left, "\n")).otherwise("")
     return joined.select(
-        *(F.when(changed, F.array_join(left, "\n")).otherwise(F.col(text_col)).alias(text_col) if c == text_col
+        *(F.when(changed, text).otherwise(F.col(text_col)).alias(text_col) if c == text_col
           else pages[c] for c in pages.columns),
         F.when(changed, F.size(lines) - F.size(left)).otherwise(0).cast("bigint").alias("n_lines_dropped"))

@@ -120,7 +120,7 @@ def test_boilerplate_lines_go_where_a_site_repeats_them(spark):
     pages = spark.createDataFrame(rows, "doc_id int, source string, text string")
     left = {r["doc_id"]: (r["text"], r["n_lines_dropped"]) for r in line_dedup.drop_boilerplate(pages).collect()}
     assert left[3] == ("story 3\n", 2) and left[30] == ("story 30\n", 2)
-    assert left[40] == ("Menu\nstory", 0) and left[41] == ("Menu\nend", 0) and left[42] == (None, 0)
+    assert left[40] == ("Menu\nstory", 0) and left[41] == ("", 2) and left[42] == (None, 0)
 
 
 def test_small_sites_lose_their_footer(spark):
@@ -152,6 +152,15 @@ def test_pipeline_keeps_what_is_clean(spark):
     assert 0.7 * docs.count() < kept < docs.count()
 
 
+def test_pipeline_drops_pages_of_boilerplate_alone(spark):
+    import corpus_pipeline
+
+    texts = [*(f"story {i}\nMenu" for i in range(5)), "Menu\n", "Menu", None]
+    docs = _docs(spark, texts).selectExpr("*", "'a' source", "cast(length(text) as bigint) n_chars")
+    left = corpus_pipeline.drop_boilerplate_lines(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["text"], r["n_chars"]) for r in left] == [*((i, f"story {i}", 7) for i in range(5)), (7, None, None)]
+
+
 @pytest.mark.parametrize("present", [True, False])
 def test_rows_by_id(spark, present):
     rows = spark.createDataFrame([(i,) for i in [1, 1, -5, 7, None, 0]], "id bigint")
