@@ -10,18 +10,20 @@ from prose.
 from __future__ import annotations
 
 import math
+import zlib
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-#: Labelled rows of each label that training takes at most, and characters of one text that a dictionary learns from.
-#: Scoring reads whole texts.
-TRAIN_ROWS, LEARNT_CHARS = 4000, 4000
+from tessera.common import stored
+
+#: Labelled rows of each label that training takes at most.
+TRAIN_ROWS = 4000
 DICTIONARY_BYTES, LEVEL = 512 << 10, 6
 #: Bytes compressed at a time with the dictionaries, so that what a text itself repeats doesn't hide how they differ,
 #: and without one, so that the ratio doesn't depend on the length of the text.
@@ -66,10 +68,14 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(features @ np.array(self.weights), -30, 30)))
 
 
-def _dictionary(texts: list[str]) -> bytes:
-    """The start of each text in turn, as much of each as lets all of them in."""
-    each = max(64, DICTIONARY_BYTES // max(len(texts), 1))
-    return b"".join(t.encode()[:each] for t in texts)[:DICTIONARY_BYTES]
+def _spread(data: bytes, size: int) -> bytes:
+    """Blocks from random places over the whole text, ``size`` bytes together; always the same ones of a text."""
+    if len(data) <= size:
+        return data
+    many = max(1, size // BLOCK)
+    block = size // many
+    starts = np.random.default_rng(zlib.crc32(data)).choice(-(-len(data) // block), many, replace=False) * block
+    return b"".join(data[i:i + block] for i in np.sort(np.minimum(starts, len(data) - block)))
 
 
 def _fit(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
@@ -87,21 +93,40 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     """Learn from labels of 0 or 1, at most ``rows`` of each, chosen by the hash of their document's id.
 
     The choice is made on the labels alone. It is small enough to be sent to where the documents are, so
-    no text moves but those that are learnt from. Rows without a label or text don't count.
+    no text moves but those that are learnt from. These are learnt from over their whole length. Rows without a
+    label or text don't count.
     """
     picked = None
     for label in (0, 1):
         some = (labels.where(F.col(label_col) == label).select(id_col, F.col(label_col).cast("int").alias("label"))
                 .orderBy(F.xxhash64(id_col), id_col).limit(rows))
         picked = some if picked is None else picked.union(some)
-    texts = documents.where(F.length(text_col) > 0).select(id_col, F.substring(text_col, 1, LEARNT_CHARS).alias("text"))
-    learnt = texts.join(F.broadcast(picked), id_col).toPandas().sort_values(id_col)
-    found = {label: learnt["text"][learnt["label"] == label].tolist() for label in (0, 1)}
-    model = QualityModel(*(_dictionary(found[label][::2]) for label in (1, 0)))
-    held = [(model.features(t), label) for label in (0, 1) for t in found[label][1::2]]
-    if not held:
+    # Every other text goes into a dictionary. The rest shows how well the dictionaries fit.
+    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64(id_col), id_col)) % 2
+    texts = documents.where(F.length(text_col) > 0).select(id_col, F.col(text_col).alias("text"))
+    learnt = stored(texts.join(F.broadcast(picked.withColumn("turn", turn)), id_col), "labelled-texts")
+    known, held = (learnt.where(F.col("turn") == t).select("label", "text") for t in (1, 0))
+    each = {r["label"]: max(64, DICTIONARY_BYTES // r["count"]) for r in known.groupBy("label").count().collect()}
+
+    def spread(batches):
+        for batch in batches:
+            found = [_spread(t.as_py().encode(), each[n.as_py()]) for n, t in zip(*batch.columns)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["label", "part"])
+
+    parts = [(r["label"], bytes(r["part"])) for r in known.mapInArrow(spread, "label int, part binary").collect()]
+    parts.sort(key=lambda x: (zlib.crc32(x[1]), x[1]))
+    model = QualityModel(*(b"".join(p for n, p in parts if n == label)[:DICTIONARY_BYTES] for label in (1, 0)))
+    sent = documents.sparkSession.sparkContext.broadcast(model)
+
+    def measure(batches):
+        for batch in batches:
+            found = [sent.value.features(t.as_py()) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.float64()))], ["label", "features"])
+
+    found = sorted((r["label"], r["features"]) for r in held.mapInArrow(measure, "label int, features array<double>").collect())
+    if not found:
         return QualityModel(model.good, model.bad, (0.0, 0.0, 0.0))
-    return QualityModel(model.good, model.bad, _fit(np.array([f for f, _ in held]), np.array([y for _, y in held])))
+    return QualityModel(model.good, model.bad, _fit(np.array([f for _, f in found]), np.array([n for n, _ in found])))
 
 
 def score(documents: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:

@@ -68,6 +68,18 @@ def test_quality_of_unseen_documents(spark):
     assert (good.predicted == 1).mean() > 0.98 and (bad.predicted == 0).mean() > 0.88
 
 
+def test_quality_is_learnt_from_whole_texts(spark):
+    """Made-up texts: the bad ones start like the good ones and turn into noise after 5,000 characters."""
+    rng = np.random.default_rng(1)
+    prose, noise = ([("".join(rng.choice(list(letters), 6))) for _ in range(300)] for letters in ("abcdefgh", "#$%&XYZ0"))
+    texts = [" ".join([*rng.choice(prose, 750), *rng.choice(noise if i % 2 else prose, 750)]) for i in range(80)]
+    docs = _texts(spark, *texts)
+    labels = docs.selectExpr("doc_id", "cast(1 - doc_id % 2 as int) quality").where("doc_id < 60")
+    scores = [r[0] for r in quality_classifier.score(docs, quality_classifier.train(docs, labels)).where("doc_id >= 60")
+              .orderBy("doc_id").select("quality_score").collect()]
+    assert min(scores[::2]) > 0.8 and max(scores[1::2]) < 0.2
+
+
 def _counted(text):
     """The word and repeat counts of a text, step by step."""
     import re
