@@ -30,9 +30,15 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return where_id(docs, kept, "doc_id")
+    """Keep one document of each group of near-duplicates, and one of rows with the same id and text.
+
+    Documents without an id get one from their text. It is so high that documents with an id of their own are preferred.
+    """
+    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", made))
+    kept = stored(near_duplicates.near_duplicates(docs).where("kept").groupBy("doc_id").count(), "kept-ids")
+    once, often = (where_id(docs, kept.where(rows).select("doc_id"), "doc_id") for rows in ("count = 1", "count > 1"))
+    return once.union(often.dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

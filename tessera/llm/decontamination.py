@@ -116,7 +116,7 @@ def passages(words: w.Words, index: Index, window: int, gram: int) -> tuple[np.n
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str, size: int):
     """The benchmark in blocks of about ``size`` words, as (item ids as text, texts)."""
     rows = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(text_col).alias("text"),
-                            (F.length(text_col) / 2 + 1).alias("most_words")).where("item is not null and text != ''")
+                            (F.length(text_col) / 2 + 1).alias("most_words")).where("text != ''")
     blocks = max(1, -(-int(rows.agg(F.sum("most_words")).first()[0] or 0) // size))
     for block in range(blocks):
         table = rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).select("item", "text").toArrow()
@@ -131,7 +131,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     Words are runs of digits, letters and non-ASCII characters, with A-Z in lower case. ``spans`` are the
     passages (first word, end) shared with any item over ``window`` words or over the whole of a shorter
     item, merged where they overlap; n_hit counts their words. ``items`` are the ids, as text, of the items
-    they come from. Null texts have no words, and items without words are never found.
+    they come from; items without an id are searched too and count as one null. Null texts have no words, and items
+    without words are never found.
     """
     docs = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     found = None

@@ -161,6 +161,24 @@ def test_pipeline_drops_pages_of_boilerplate_alone(spark):
     assert [(r["doc_id"], r["text"], r["n_chars"]) for r in left] == [*((i, f"story {i}", 7) for i in range(5)), (7, None, None)]
 
 
+def test_pipeline_keeps_documents_without_id_once(spark):
+    import corpus_pipeline
+
+    rows = [(1, "one text of its own"), (1, "one text of its own"), (None, "no id here"), (None, "no id here"),
+            (None, "another without id"), (None, "a copy of two"), (2, "a copy of two")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    left = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert sorted(r["text"] for r in left) == sorted({text for _, text in rows})
+    assert {r["doc_id"] for r in left} > {1, 2} and len({r["doc_id"] for r in left}) == 4
+
+
+def test_benchmark_items_without_id_are_found(spark):
+    passage = "one two three four five six seven eight nine ten eleven"
+    benchmark = spark.createDataFrame([(None, passage)], "item_id bigint, text string")
+    found = decontamination.contaminated(_docs(spark, [f"So {passage}.", "clean"]), benchmark).orderBy("doc_id").collect()
+    assert [(r["contaminated"], r["n_items"], r["items"]) for r in found] == [(True, 1, [None]), (False, 0, [])]
+
+
 @pytest.mark.parametrize("present", [True, False])
 def test_rows_by_id(spark, present):
     rows = spark.createDataFrame([(i,) for i in [1, 1, -5, 7, None, 0]], "id bigint")
