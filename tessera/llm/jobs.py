@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (decontamination, fertility, language_id, language_model, line_dedup, near_duplicates, packing,
-                         quality_classifier, token_counts, url_rules)
+from tessera.llm import (decontamination, fertility, language_id, language_model, lexical_search, license_notices,
+                         line_dedup, near_duplicates, packing, phrases, quality_classifier, token_counts, url_rules)
 from tessera.llm.url_rules import ALLOW, BLOCK, Rule
 
 #: Token count above which a document doesn't fit the context of the models to be trained.
@@ -92,3 +92,33 @@ def judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     fixed = F.col("rule").isin([r.text for r in SITE_RULES])
     return judged.select("page_id", "host", "path", F.when(fixed, F.col("rule")).alias("rule"), "verdict",
                          F.when(~fixed, F.col("rule")).alias("pattern"))
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names, where, and how closely the best notice matches.
+
+    Labels, places and their number with the prefix ``base`` or without a prefix come from licence names that stand
+    unchanged; ``labels`` also holds those of misspelt names and of longer notices.
+    """
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    exact = F.filter("notices", lambda m: (m["edits"] == 0) & m["notice"].isin([n.text for n in license_notices.NAMES]))
+    starts = F.transform("named", lambda m: m["first_word"])
+
+    def labels(matches: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    closeness = F.transform("notices", lambda m: 1 - m["edits"] / F.length(m["notice"]))
+    return license_notices.find_notices(docs).withColumn("named", exact).select(
+        "doc_id", "n_words", F.size("named").cast("bigint").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels("named").alias("base_labels"), labels("notices").alias("labels"),
+        F.coalesce(F.array_max(closeness), F.lit(0.0)).alias("score"))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share the most telling words with each benchmark item."""
+    return lexical_search.search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
