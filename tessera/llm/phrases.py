@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tessera.common import scratch_path, stored
 from tessera.llm import words as w
+from tessera.llm.pieces import word_strings
 from tessera.llm.tables import HashTable, by_shard, shard_of, totals, write_shard
 
 SHARDS = 3
@@ -127,13 +128,19 @@ class Counts:
         return HashTable.open(self.folder, self.shards, {"n": "<i8"}).find(distinct)[1]["n"][back]
 
 
-def _both_known(run: Run, n: int, known: Counts) -> np.ndarray:
-    """Keys of the runs of n words in which the first and the last n - 1 words are known phrases."""
-    shorter, inside = run.phrases(n - 1)
-    held = np.zeros(len(shorter), bool)
-    held[inside] = known.find(shorter[inside]) > 0
-    keys, inside = run.phrases(n)
-    return keys[inside & held[:len(keys)] & held[1:len(keys) + 1]]
+class Unseen:
+    """Picks keys that a task hasn't met lately, by a table of fixed size with one place for each hash."""
+
+    def __init__(self):
+        self.met = np.zeros(1 << 20, np.uint64)
+
+    def __call__(self, keys: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct new ones among the keys at some positions, and the first position of each."""
+        place = (keys[at] & np.uint64(len(self.met) - 1)).astype(np.int64)
+        new = self.met[place] != keys[at]
+        self.met[place] = keys[at]
+        found, first = np.unique(keys[at[new]], return_index=True)
+        return found, at[new][first]
 
 
 def _count(docs: DataFrame, find: Callable[[Run], Iterator[tuple]]) -> DataFrame:
@@ -153,12 +160,15 @@ def _frequent(docs: DataFrame, words: Counts, most_words: int, least: int, shard
         known = candidates or words
 
         def find(run: Run, n=n, known=known):
+            shorter, inside = run.phrases(n - 1)
+            held = inside.copy()
+            held[inside] = known.find(shorter[inside]) > 0
             # Candidates of the level before are counted in all shards alike, as group -1.
             if n > 2:
-                keys, inside = run.phrases(n - 1)
-                yield -1, keys[inside][known.find(keys[inside]) > 0]
+                yield -1, shorter[held]
             if n <= most_words:
-                yield TaskContext.get().partitionId() % shards, _both_known(run, n, known)
+                keys, inside = run.phrases(n)
+                yield TaskContext.get().partitionId() % shards, keys[inside & held[:len(keys)] & held[1:len(keys) + 1]]
 
         counted = stored(_count(docs, find).where(F.col("n") >= F.when(F.col("group") < 0, least).otherwise(support)),
                          f"phrases-{n}")
@@ -170,55 +180,46 @@ def _frequent(docs: DataFrame, words: Counts, most_words: int, least: int, shard
 
 
 def _described(docs: DataFrame, levels: list[Counts]) -> DataFrame:
-    """lang, key, size, a and the counts of both sides of each cut of every frequent phrase, and its two shorter ones."""
+    """lang, key, size and a of every frequent phrase, counts of both sides of each cut, and its two shorter phrases."""
+    sides = [f"{side}{k}" for k in range(1, len(levels)) for side in ("l", "r")]
+    numbers = ["key", "size", "a", "head", "tail", *sides]
 
     def run(batches):
-        seen = np.zeros(0, np.uint64)
+        unseen = [Unseen() for _ in levels]
         for langs, words in _runs(batches):
+            by_size, inside = zip(*(words.phrases(n) for n in range(1, len(levels) + 1)))
             for n in range(2, len(levels) + 1):
-                keys, inside = words.phrases(n)
-                keys, at = np.unique(keys[inside], return_index=True)
-                at = np.flatnonzero(inside)[at]
+                keys, at = unseen[n - 1](by_size[n - 1], np.flatnonzero(inside[n - 1]))
                 a = levels[n - 1].find(keys)
-                new = (a > 0) & ~np.isin(keys, seen)
-                keys, at, a = keys[new], at[new], a[new]
-                if not len(keys):
-                    continue
-                seen = np.concatenate((seen, keys))
-                part = lambda size, start: levels[size - 1].find(words.phrases(size)[0][at + start])
-                cuts = [(part(k, 0), part(n - k, k)) for k in range(1, n)]
-                flat = np.stack([x for cut in cuts for x in cut], 1)
-                shorter = words.phrases(n - 1)[0]
+                keys, at, a = keys[a > 0], at[a > 0], a[a > 0]
+                head, tail = by_size[n - 2][at], by_size[n - 2][at + 1]
+                columns = [keys.view(np.int64), np.full(len(keys), n), a, head.view(np.int64), tail.view(np.int64)]
+                for k in range(1, len(levels)):
+                    columns += [levels[k - 1].find(by_size[k - 1][at]), levels[n - k - 1].find(by_size[n - k - 1][at + k])
+                                ] if k < n else [np.zeros(len(keys), np.int64)] * 2
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(langs[words.words.text_of[at]], pa.string()), pa.array(keys.view(np.int64)),
-                     pa.array(np.full(len(keys), n)), pa.array(a), pa.array(list(flat)),
-                     pa.array(shorter[at].view(np.int64)), pa.array(shorter[at + 1].view(np.int64))],
-                    ["lang", "key", "size", "a", "sides", "head", "tail"])
+                    [pa.array(langs[words.words.text_of[at]], pa.string()), *map(pa.array, columns)], ["lang", *numbers])
 
-    rows = docs.mapInArrow(run, "lang string, key bigint, size bigint, a bigint, sides array<bigint>, head bigint, tail bigint")
-    return rows.dropDuplicates(["key"])
+    rows = docs.mapInArrow(run, "lang string, " + ", ".join(f"{n} bigint" for n in numbers))
+    return rows.groupBy("lang", "key").agg(*(F.max(n).alias(n) for n in numbers[1:]))
 
 
 def _texts(docs: DataFrame, wanted: Counts, most_words: int) -> DataFrame:
     """key and text of the wanted phrases, with one blank between their words."""
-    from tessera.llm.pieces import word_strings
 
     def run(batches):
-        seen = np.zeros(0, np.uint64)
+        unseen = [Unseen() for _ in range(most_words + 1)]
         for _, words in _runs(batches):
             for n in range(2, most_words + 1):
                 keys, inside = words.phrases(n)
-                keys, at = np.unique(keys[inside], return_index=True)
-                at = np.flatnonzero(inside)[at]
-                new = (wanted.find(keys) > 0) & ~np.isin(keys, seen)
-                if new.any():
-                    seen = np.concatenate((seen, keys[new]))
-                    strings = [word_strings(words.texts, words.words, at[new] + i) for i in range(n)]
-                    phrase = pc.binary_join_element_wise(*strings, pa.scalar(" ", pa.large_string()))
-                    yield pa.RecordBatch.from_arrays([pa.array(keys[new].view(np.int64)), phrase.cast(pa.string())],
-                                                     ["key", "phrase"])
+                keys, at = unseen[n](keys, np.flatnonzero(inside))
+                hit = wanted.find(keys) > 0
+                strings = [word_strings(words.texts, words.words, at[hit] + i) for i in range(n)]
+                phrase = pc.binary_join_element_wise(*strings, pa.scalar(" ", pa.large_string()))
+                yield pa.RecordBatch.from_arrays([pa.array(keys[hit].view(np.int64)), phrase.cast(pa.string())],
+                                                 ["key", "phrase"])
 
-    return docs.mapInArrow(run, "key bigint, phrase string").dropDuplicates(["key"])
+    return docs.mapInArrow(run, "key bigint, phrase string").distinct()
 
 
 def _score(a: Column, left: Column, right: Column) -> Column:
@@ -255,9 +256,10 @@ def collocations(documents: DataFrame, text_col: str = "text", lang_col: str = "
     found = stored(_described(docs, levels), "phrases")
     longer = found.where("size > 2").select("a", F.explode(F.array("head", "tail")).alias("key")).groupBy("key").agg(
         F.max("a").alias("longer"))
-    cuts = F.transform(F.sequence(F.lit(1), F.col("size").cast("int") - 1), lambda k: F.struct(
-        _score(F.col("a"), F.get("sides", 2 * k - 2), F.get("sides", 2 * k - 1)).alias("score"), k.alias("cut"),
-        F.get("sides", 2 * k - 2).alias("l"), F.get("sides", 2 * k - 1).alias("r")))
+    # array_min leaves out the nulls of cuts that a shorter phrase doesn't have.
+    cuts = F.array(*(F.when(F.col("size") > k, F.struct(
+        _score(F.col("a"), F.col(f"l{k}"), F.col(f"r{k}")).alias("score"), F.lit(k).alias("cut"), F.col(f"l{k}").alias("l"),
+        F.col(f"r{k}").alias("r"))) for k in range(1, most_words)))
     scored = (found.join(longer, "key", "left").where(F.coalesce(F.col("longer"), F.lit(0)) < covered * F.col("a"))
               .withColumn("cut", F.array_min(cuts)).select("lang", "key", "a", "cut.l", "cut.r", "cut.score"))
     order = [F.col("score").desc(), F.col("a").desc()]
