@@ -5,8 +5,8 @@ Two documents are linked when their sets of word shingles overlap by at least ``
 
 1. Each document's set is hashed under ``PERMUTATIONS`` permutations, and both the smallest and
    the largest value of each are kept: two values for one evaluation. They are cut into bands
-   of ``ROWS`` values. Two sets at similarity 0.75 miss each other in all bands with a
-   probability below 1 in 100,000.
+   of ``ROWS`` values, each from another permutation. Two sets at similarity 0.75 miss each other in all
+   bands with a probability below 1 in 100,000.
 2. Documents with equal sets collapse to their smallest id, so copies cost nothing further.
 3. Documents that share a band value are candidates. Each shared value links its members to
    its smallest one (never all pairs), and the connected sets of candidates are found.
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tessera.common import stored
 from tessera.llm import words as w
 from tessera.llm.graphs import components
-from tessera.llm.selection import where_id
+from tessera.llm.selection import IdList
 
 PERMUTATIONS, ROWS = 64, 4
 BANDS = 2 * PERMUTATIONS // ROWS
@@ -45,11 +45,10 @@ def shingle_set(hashes: np.ndarray, n: int) -> np.ndarray:
     return np.unique(w.ngrams(hashes, min(n, len(hashes))))
 
 
-def _sets(column: pa.Array, n: int) -> Iterator[np.ndarray]:
-    for texts in w.chunks(column):
-        words = w.split(texts)
-        for lo, hi in zip(words.per_text[:-1], words.per_text[1:]):
-            yield shingle_set(words.hashes[lo:hi], n)
+def _chunk_sets(texts: w.Texts, n: int) -> Iterator[np.ndarray]:
+    words = w.split(texts)
+    for lo, hi in zip(words.per_text[:-1], words.per_text[1:]):
+        yield shingle_set(words.hashes[lo:hi], n)
 
 
 def min_max_bands(shingles: np.ndarray) -> np.ndarray:
@@ -57,7 +56,8 @@ def min_max_bands(shingles: np.ndarray) -> np.ndarray:
     values = np.empty(2 * PERMUTATIONS, np.uint64)
     for i, factor in enumerate(_FACTORS):
         moved = shingles * factor
-        values[i], values[PERMUTATIONS + i] = moved.min(), moved.max()
+        # In small sets the minimum and maximum of a permutation depend on each other, so they go to different bands.
+        values[i], values[PERMUTATIONS + (i + 1) % PERMUTATIONS] = moved.min(), moved.max()
     rows = values.reshape(ROWS, BANDS)
     return w.mix((rows * _FACTORS[:ROWS, None]).sum(0, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
 
@@ -68,7 +68,7 @@ def signatures(documents: DataFrame, n: int, id_col: str, text_col: str) -> Data
     def sign(batches):
         for batch in batches:
             sizes, digests, bands = [], [], []
-            for shingles in _sets(batch.column(1), n):
+            for shingles in (s for texts in w.chunks(batch.column(1)) for s in _chunk_sets(texts, n)):
                 sizes.append(len(shingles))
                 digests.append((shingles.sum(dtype=np.uint64), w.mix(shingles).sum(dtype=np.uint64)))
                 bands.append(min_max_bands(shingles) if len(shingles) else np.zeros(0, np.uint64))
@@ -124,14 +124,20 @@ def _confirmed(documents: DataFrame, members: DataFrame, n: int, threshold: floa
     placed = (members.join(blocks, "component")
               .select("id", "component", "blocks", F.expr("cast(pmod(xxhash64(id), blocks) as int)").alias("block")))
 
+    listed = IdList(members.select("id"), max(8, documents.rdd.getNumPartitions()))
 
     def to_sets(batches):
+        # The ids are looked up in the same worker that makes the sets, and only the texts of listed ones are kept.
         for batch in batches:
-            sets = [s.tobytes() for s in _sets(batch.column(1), n)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
-
-    sets = where_id(documents, members.select("id"), "id").mapInArrow(to_sets, "id bigint, shingles binary")
-    sets = sets.join(placed, "id")
+            ids = batch.column(0)
+            batch = batch.filter(pa.array(listed.has(ids.fill_null(0).to_numpy()) & ids.is_valid().to_numpy(False)))
+            ids = batch.column(0)
+            for texts in w.chunks(batch.column(1)):
+                sets = [s.tobytes() for s in _chunk_sets(texts, n)]
+                yield pa.RecordBatch.from_arrays([ids[:len(texts)], pa.array(sets, pa.binary())], ["id", "shingles"])
+                ids = ids[len(texts):]
+
+    sets = documents.mapInArrow(to_sets, "id bigint, shingles binary").join(placed, "id")
     # A document meets each other block of its component in one piece of work, and its own block in all of them.
     pieces = sets.select("id", "shingles", "component", F.explode(F.expr(
         "transform(filter(sequence(0, blocks - 1), x -> blocks = 1 or x != block),"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -54,10 +56,19 @@ def test_languages_of_unseen_documents(spark, folder):
 
 
 def test_texts_without_letters_have_no_language(spark):
-    docs = _texts(spark, "the cat", "el gato", "12 34 !? — …", "", None).withColumn(
-        "lang", F.element_at(F.array(*map(F.lit, ["en", "es", "en", "en", "en"])), F.col("doc_id").cast("int") + 1))
+    without = ["12 34 !? — …", "", None, "🎉🎉", "！？", "٣٤٥", "×÷", "\u0301"]
+    docs = _texts(spark, "the cat", "el gato", *without, "ª", "𝒜").withColumn("lang", F.when(F.col("doc_id") == 1, "es").otherwise("en"))
     rows = language_id.identify(docs, language_id.train(docs)).orderBy("doc_id").collect()
-    assert [r["lang_pred"] for r in rows] == ["en", "es", "und", "und", "und"]
+    assert [r["lang_pred"] for r in rows] == ["en", "es", *["und"] * len(without), "en", "en"]
+
+
+def test_letters_are_those_of_unicode():
+    text = "aZ9 é×ß٣ह्न e\u0301🎉𝒜漢！".lower()
+    data = np.frombuffer(text.encode(), np.uint8)
+    inside, begins = language_id.letters(data)
+    kinds = [unicodedata.category(c)[0] for c in text]
+    assert inside.tolist() == [k in "LM" for c, k in zip(text, kinds) for _ in c.encode()]
+    assert begins.tolist() == [k == "L" and i == 0 for c, k in zip(text, kinds) for i in range(len(c.encode()))]
 
 
 def test_quality_of_unseen_documents(spark):

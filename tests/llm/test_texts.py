@@ -103,6 +103,13 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates.near_duplicates(_docs(spark, ["x"]).where("false")).count() == 0
 
 
+def test_small_sets_share_a_band():
+    """Of pairs that share 3 of 4 shingles, fewer than 1 in 10,000 may have no band in common."""
+    shingles = np.random.default_rng(2).integers(0, 1 << 63, (30_000, 4), np.int64).astype(np.uint64)
+    missed = sum(not (near_duplicates.min_max_bands(s) == near_duplicates.min_max_bands(s[:3])).any() for s in shingles)
+    assert missed <= 1
+
+
 def test_forest_joins_chains():
     sets = [np.arange(i, i + 20, dtype=np.uint64) for i in (0, 4, 2, 90)]
     assert sorted(tuple(sorted(link)) for link in forest(sets, 0.75)) == [(0, 2), (1, 2)]
@@ -124,12 +131,29 @@ def test_boilerplate_lines_go_where_a_site_repeats_them(spark):
 
 
 def test_small_sites_lose_their_footer(spark):
-    rows = [(i, "small", f"story {i}\nshared {i // 2}\nFooter") for i in range(5)]
-    pages = spark.createDataFrame(rows, "doc_id int, source string, text string")
+    rows = [(i, "small", f"story {i}\nshared {i // 2}\n" + ("\tFooter " if i % 2 else "Footer")) for i in range(5)]
+    pages = spark.createDataFrame(rows, "doc_id int, source string, text string").selectExpr("*", "1 n_lines_dropped", "2 drop_line")
     left = {r["doc_id"]: (r["text"], r["n_lines_dropped"]) for r in line_dedup.drop_boilerplate(pages).collect()}
     assert left == {i: (f"story {i}\nshared {i // 2}", 1) for i in range(5)}
 
 
+def test_boilerplate_moves_no_texts(spark, capsys):
+    pages = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet")
+    line_dedup.drop_boilerplate(pages).explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+def test_documents_that_share_an_id_stay_apart(spark):
+    """Made-up texts; two of the rows are the same."""
+    passage = "one two three four five six seven eight nine ten"
+    docs = spark.createDataFrame([(1, passage), (1, "clean"), (1, "clean"), (None, "clean"), (None, passage)], "doc_id int, text string")
+    benchmark = spark.createDataFrame([(i, f"{passage} {i}") for i in range(9)], "item_id int, text string")
+    for words in (1 << 22, 20):
+        found = decontamination.contaminated(docs, benchmark, block_words=words).collect()
+        assert sorted((r["doc_id"] or 0, r["contaminated"], r["n_items"]) for r in found) == [
+            (0, False, 0), (0, True, 9), (1, False, 0), (1, False, 0), (1, True, 9)]
+
+
 def test_urls(spark):
     urls = ["http://a.com/x", "https://Example.COM/en/1?q=://b", "https://www.example.com/en/", "ftp://x.example.net/es/#f",
             "http://example.net/es", "http://com", "no scheme.com/", None, "http://m.adult-x.example.org/", "http://adults.org/pills"]
