@@ -11,7 +11,9 @@ in the average of the languages, counted over all labelled texts.
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,7 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tessera.common import stored
 from tessera.llm import words as w
+from tessera.llm.pieces import by_text
 from tessera.llm.tables import totals
 
 #: Length of the n-grams in bytes of lower-case text, where each run of other characters is one blank.
@@ -36,24 +39,41 @@ UNKNOWN = "und"
 BATCH_KEYS = 1 << 20
 
 _BYTES = np.arange(256)
-_LETTER = ((_BYTES >= 97) & (_BYTES <= 122)) | (_BYTES >= 0x80)
+_LETTER = (_BYTES >= 97) & (_BYTES <= 122)
+
+
+@cache
+def _letters() -> tuple[np.ndarray, np.ndarray]:
+    """Of every code point: whether it is a letter, and whether it belongs to a word (letters and their marks)."""
+    kinds = np.array([unicodedata.category(chr(i))[0] for i in range(0x110000)])
+    return kinds == "L", (kinds == "L") | (kinds == "M")
+
+
+def letters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes of lower-case UTF-8 text belong to words, and which begin a letter."""
+    inside, begins = _LETTER[data], _LETTER[data]
+    at = np.flatnonzero(data >= 0xC2)
+    lead = data[at]
+    size = 2 + (lead >= 0xE0) + (lead >= 0xF0)
+    point = lead.astype(np.int64) & (0x7F >> size)
+    for i in range(1, 4):
+        more = size > i
+        point[more] = point[more] << 6 | data[at[more] + i] & 0x3F
+    letter, of_word = (kind[point] for kind in _letters())
+    begins[at] = letter
+    for i in range(4):
+        inside[at[of_word & (size > i)] + i] = True
+    return inside, begins
 
 
 def grams(texts: w.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """N-gram keys of the letters of each text, the text of each, and whether a text has letters.
 
-    A key packs the bytes themselves. Non-ASCII punctuation and spaces (U+0080-U+00BF, U+2000-U+2BFF,
-    U+3000-U+303F) are not letters; white space and digits aren't either.
+    A key packs the bytes themselves. What Unicode doesn't class as a letter or a mark on one is a blank.
     """
     data = w.LOWER[texts.data]
-    letter = _LETTER[data]
-    for lead, second, size in ((0xC2, None, 2), (0xE2, (0x80, 0xAF), 3), (0xE3, (0x80, 0x80), 3)):
-        at = np.flatnonzero(data == lead)
-        if second and len(at):
-            following = data[np.minimum(at + 1, len(data) - 1)]
-            at = at[(following >= second[0]) & (following <= second[1])]
-        for i in range(size):
-            letter[np.minimum(at + i, len(data) - 1)] = False
+    letter, first = letters(data)
+    has = by_text(first, texts.bounds) > 0
     shown = np.where(letter, data, 0x20)
     begins = np.zeros(len(data), bool)
     begins[texts.bounds[:-1][np.diff(texts.bounds) > 0]] = True
@@ -62,7 +82,6 @@ def grams(texts: w.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     keep[1:] |= letter[:-1]
     shown, at = shown[keep], np.flatnonzero(keep)
     text = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(at, texts.bounds)))
-    has = np.bincount(text[shown != 0x20], minlength=len(texts)) > 0
     if len(shown) < GRAM:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64), has
     n = len(shown) - GRAM + 1
