@@ -132,16 +132,17 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     passages (first word, end) shared with any item over ``window`` words or over the whole of a shorter
     item, merged where they overlap; n_hit counts their words. ``items`` are the ids, as text, of the items
     they come from; items without an id are searched too and count as one null. Null texts have no words, and items
-    without words are never found.
+    without words are never found. Every row of ``documents`` gives one, also if its id is null or repeated.
     """
-    docs = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    found = None
+    docs = documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("digest"))
+    found, blocks = None, 0
     for ids, texts in _blocks(benchmark, item_col, item_text_col, block_words):
         index = Index.of(ids, texts, window, gram) if len(ids) else None
         part = docs.mapInArrow(_search(docs.sparkSession.sparkContext.broadcast(index), window, gram),
-                               "id bigint, n_words bigint, items array<string>, spans array<bigint>")
-        found = part if found is None else found.union(part)
-    one = found.groupBy("id").agg(
+                               "id bigint, digest bigint, n_words bigint, items array<string>, spans array<bigint>")
+        found, blocks = part if found is None else found.union(part), blocks + 1
+    one = found.groupBy("id", "digest").agg(
+        (F.count("*") / blocks).cast("int").alias("rows"),
         F.max("n_words").alias("n_words"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
         F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"))
     # A span is one number, its first word above its end, so that sorting puts them in order.
@@ -151,7 +152,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                   greatest(element_at(done, -1).end, x & 4294967295L) as end))),
            concat(done, array(struct(shiftright(x, 32) as first, x & 4294967295L as end)))))""")
     hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["first"])
-    return one.withColumn("spans", merged).select(
+    # Rows that repeat have the same result.
+    return one.withColumn("spans", merged).withColumn("rows", F.explode(F.sequence(F.lit(1), "rows"))).select(
         F.col("id").alias(id_col), "n_words", hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
         (F.size("spans") > 0).alias("contaminated"), "items", "spans")
 
@@ -175,8 +177,9 @@ def _search(index, window: int, gram: int):
                 for t, i in np.unique(np.stack((text, item), 1), axis=0).tolist():
                     items[t].append(index.value.items[i])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(chunk)), pa.array(words.counts), pa.array(items, pa.list_(pa.string())),
-                     pa.array(spans, pa.list_(pa.int64()))], ["id", "n_words", "items", "spans"])
+                    [batch.column(0).slice(at, len(chunk)), batch.column(2).slice(at, len(chunk)), pa.array(words.counts),
+                     pa.array(items, pa.list_(pa.string())), pa.array(spans, pa.list_(pa.int64()))],
+                    ["id", "digest", "n_words", "items", "spans"])
                 at += len(chunk)
 
     return run
