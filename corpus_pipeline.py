@@ -11,15 +11,16 @@ from tessera.common import stored
 from tessera.llm import decontamination, language_id, line_dedup, near_duplicates, packing
 from tessera.llm.selection import where_id
 
-#: A text of at least so many characters whose best language has a lower score than this is in none of them.
-LEAST_CHARS, LEAST_SCORE = 200, 0.4
+#: A long text whose best language has a lower score than this is in none of them. Short texts say less about their language,
+#: so less is asked of them: half as much at this number of characters.
+LEAST_SCORE, HALF_CHARS = 0.4, 200
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters and longer texts that are in no language the corpus is labelled with."""
+    """Drop texts without letters and texts that are in no language the corpus is labelled with."""
     found = language_id.identify(docs, language_id.train(docs))
-    known = (F.col("lang_pred") != language_id.UNKNOWN) & (
-        (F.col("lang_score") >= LEAST_SCORE) | (F.length("text") < LEAST_CHARS))
+    asked = LEAST_SCORE * F.length("text") / (F.length("text") + HALF_CHARS)
+    known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("lang_score") >= asked)
     return found.where(known).select(docs.columns)
 
 
@@ -44,8 +45,10 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that share a passage with a benchmark item."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    leaks = decontamination.contaminated(docs, benchmark).where("contaminated").select("doc_id")
-    return where_id(docs, leaks, "doc_id", present=False)
+    # Documents may share an id, so a row is known by its text too.
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    leaks = decontamination.contaminated(rows, benchmark, id_col="_row").where("contaminated").select("_row")
+    return where_id(rows, leaks, "_row", present=False).drop("_row")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
