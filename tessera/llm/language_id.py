@@ -25,6 +25,7 @@ from tessera.common import stored
 from tessera.llm import words as w
 from tessera.llm.pieces import by_text
 from tessera.llm.tables import totals
+from tessera.llm.workers import tidy
 
 #: Length of the n-grams in bytes of lower-case text, where each run of other characters is one blank.
 GRAM = 4
@@ -167,7 +168,7 @@ def train(documents: DataFrame, text_col: str = "text", lang_col: str = "lang")
                 held, size = {}, 0
         yield from flush()
 
-    counts = rows.mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = rows.mapInArrow(tidy(count), "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     counts = stored(counts, "language-grams")
     sizes = counts.groupBy("lang").agg(F.sum("n").alias("all"))
     sizes = {r["lang"]: r["all"] for r in sizes.collect()}
@@ -200,4 +201,4 @@ def identify(documents: DataFrame, model: LanguageFilter, text_col: str = "text"
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lang, pa.string()), pa.array(score)], names)
 
     schema = StructType([*kept.schema.fields, StructField("lang_pred", StringType()), StructField("lang_score", DoubleType())])
-    return kept.mapInArrow(run, schema)
+    return kept.mapInArrow(tidy(run), schema)

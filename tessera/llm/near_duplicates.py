@@ -29,6 +29,7 @@ from tessera.common import stored
 from tessera.llm import words as w
 from tessera.llm.graphs import components
 from tessera.llm.selection import IdList
+from tessera.llm.workers import tidy
 
 PERMUTATIONS, ROWS = 64, 4
 BANDS = 2 * PERMUTATIONS // ROWS
@@ -81,7 +82,7 @@ def signatures(documents: DataFrame, n: int, id_col: str, text_col: str) -> Data
                 ["id", "n_shingles", "digest_a", "digest_b", "bands"])
 
     return documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        sign, "id bigint, n_shingles bigint, digest_a bigint, digest_b bigint, bands array<bigint>")
+        tidy(sign), "id bigint, n_shingles bigint, digest_a bigint, digest_b bigint, bands array<bigint>")
 
 
 def forest(sets: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
@@ -137,7 +138,7 @@ def _confirmed(documents: DataFrame, members: DataFrame, n: int, threshold: floa
                 yield pa.RecordBatch.from_arrays([ids[:len(texts)], pa.array(sets, pa.binary())], ["id", "shingles"])
                 ids = ids[len(texts):]
 
-    sets = documents.mapInArrow(to_sets, "id bigint, shingles binary").join(placed, "id")
+    sets = documents.mapInArrow(tidy(to_sets), "id bigint, shingles binary").join(placed, "id")
     # A document meets each other block of its component in one piece of work, and its own block in all of them.
     pieces = sets.select("id", "shingles", "component", F.explode(F.expr(
         "transform(filter(sequence(0, blocks - 1), x -> blocks = 1 or x != block),"

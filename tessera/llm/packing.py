@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tessera.common import stored
 from tessera.llm import words as w
 from tessera.llm.pieces import WORD_BPE, by_text, word_pieces
+from tessera.llm.workers import tidy
 
 SEQUENCE, END_ID = 2048, 1
 #: Groups into which equal lengths are split for ranking, so that a frequent length isn't one task's work.
@@ -79,7 +80,7 @@ def token_pieces(documents: DataFrame, id_col: str, text_col: str, size: int, na
                 at += len(chunk)
 
     return documents.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        cut, ", ".join(f"{f} bigint" for f in fields))
+        tidy(cut), ", ".join(f"{f} bigint" for f in fields))
 
 
 def pack(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = SEQUENCE,
@@ -125,4 +126,4 @@ def pack(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
     names = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
     ranked = pieces.selectExpr(*names[:5], "part",
                                "row_number() over (partition by length, part order by id, start) as rank")
-    return ranked.mapInArrow(place, ", ".join(f"{n} bigint" for n in names)).withColumnRenamed("id", id_col)
+    return ranked.mapInArrow(tidy(place), ", ".join(f"{n} bigint" for n in names)).withColumnRenamed("id", id_col)

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from tessera.llm import words as w
+from tessera.llm.workers import cache
 
 WORD_BPE, PIECE_BPE = "word_bpe_49k.json", "piece_bpe_32k.model"
 
@@ -101,11 +102,11 @@ class WordPieces:
         return out, size, words
 
 
-_kept: dict[str, WordPieces] = {}
+_kept: dict[str, WordPieces] = cache()
 
 
 def word_pieces(name: str, folder: str | None = None) -> WordPieces:
-    """The worker's own WordPieces for a vocabulary, kept for its later tasks."""
+    """The worker's own WordPieces for a vocabulary, kept for later tasks of the same operator."""
     path = vocabulary_path(name, folder)
     if path not in _kept:
         _kept[path] = WordPieces(word_encoder(path))

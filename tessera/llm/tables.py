@@ -20,10 +20,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tessera.llm.workers import cache
 from tessera.sinks.named_files import file_system
 
 KEY = "key"
-_opened: dict[tuple, "HashTable"] = {}
+_opened: dict[tuple, "HashTable"] = cache()
 
 
 def write_array(folder: str, name: str, values: np.ndarray) -> None:
