@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera.common import quote
+from tessera.sources.csv_records import read_quoted_csv
 
 
 def _sql_str(text: str) -> str:
@@ -69,10 +70,10 @@ def insert_rows(spark: SparkSession, table: str, rows: DataFrame) -> None:
     rows.select(*[F.col(quote(c)) for c in target]).write.insertInto(table_ref(table))
 
 
-def csv_to_table(spark: SparkSession, file_path: str, table_name: str, schema_str: str | None = None,
+def csv_to_table(spark: SparkSession, file_path: str, table_name: str, schema_str: str | StructType | None = None,
                  has_headers: bool = True, database_location: str | None = None,
                  format_type: str = "parquet", **csv_options) -> DataFrame:
-    """Load a multi-line CSV file into a new managed table, creating its database on demand.
+    """Load a multi-line CSV file into a new managed table with many tasks, creating its database on demand.
 
     Without a schema every column is a string. ``has_headers=False`` reads the first
     line as data (columns ``_c0``...). An existing table makes the load fail.
@@ -81,11 +82,9 @@ def csv_to_table(spark: SparkSession, file_path: str, table_name: str, schema_st
         create_database(spark, table_name.split(".")[0], database_location)
     if spark.catalog.tableExists(table_name):
         raise ValueError(f"table {table_name} already exists")
-    reader = spark.read.options(header=str(has_headers).lower(), multiLine="true", escape='"')
-    reader = reader.options(**csv_options)
-    if schema_str:
-        reader = reader.schema(schema_str)
-    reader.csv(file_path).write.format(format_type).mode("errorifexists").saveAsTable(table_name)
+    schema = StructType.fromDDL(schema_str) if isinstance(schema_str, str) else schema_str
+    rows = read_quoted_csv(spark, file_path, schema, has_headers, **csv_options)
+    rows.write.format(format_type).mode("errorifexists").saveAsTable(table_name)
     return spark.table(table_ref(table_name))
 
 

@@ -13,10 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.sources.csv_records import read_quoted_csv
 from tessera.sources.schemas import named_schema
 
 log = logging.getLogger(__name__)
 
+#: Options that change what a quote or a line end is. Files read with them are not split.
+OWN_QUOTING = {"quote", "escape", "lineSep", "encoding", "charset", "comment", "mode", "multiLine"}
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The Parquet table ``<root>/<name>.parquet``."""
@@ -47,9 +51,11 @@ def read_tsv(spark: SparkSession, path, header: bool = True, infer_schema: bool
              schema=None, **options) -> DataFrame:
     """Tab-separated scan with multi-line quoted fields and doubled-quote escapes.
 
-    Whitespace outside quotes at the end of a field is dropped. Gzip files are read by
-    their extension; they cannot be split, so deliver many files for parallelism.
+    Whitespace outside quotes at the end of a field is dropped. With a ``schema``, large files are read by
+    many tasks each (see ``csv_records``). Gzip files are read by their extension; they cannot be split.
     """
+    if schema is not None and not OWN_QUOTING & set(options):
+        return read_quoted_csv(spark, path, _schema(spark, schema), header, **{"sep": "\t", "ignoreTrailingWhiteSpace": "true", **options})
     opts = {
         "sep": "\t",
         "multiLine": "true",
@@ -149,18 +155,16 @@ def _regex_escape(text: str) -> str:
 def read_csv_dataset(spark: SparkSession, root: str, tables: dict, **options) -> dict:
     """Related headed CSV exports under ``root``, each read under its declared schema.
 
-    ``tables`` maps a name to ``(glob, schema)``. Headers are checked against the schema
-    (``enforceSchema=false``): a header whose names or order differ fails the read
-    instead of silently rebinding columns by position. Multi-line quoted text with
-    doubled quotes is supported; timestamps may carry fractional seconds and are UTC.
-    The schema of every loaded table is logged.
+    ``tables`` maps a name to ``(glob, schema)``. Headers are checked against the schema: one
+    whose names or order differ fails the read instead of silently rebinding columns by position.
+    Multi-line quoted text with doubled quotes is supported, and large files are read by many tasks
+    each; timestamps may carry fractional seconds and are UTC. The schema of every loaded table is logged.
     """
-    opts = {"header": "true", "enforceSchema": "false", "multiLine": "true", "escape": '"',
-            "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "dateFormat": "yyyy-MM-dd",
+    opts = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "dateFormat": "yyyy-MM-dd",
             "timeZone": "UTC"}
     opts.update(options)
     out = {}
     for name, (glob, schema) in tables.items():
-        out[name] = spark.read.options(**opts).schema(_schema(spark, schema)).csv(f"{root.rstrip('/')}/{glob}")
+        out[name] = read_quoted_csv(spark, f"{root.rstrip('/')}/{glob}", _schema(spark, schema), check_header=True, **opts)
         log.info("table %s: %s", name, out[name].schema.simpleString())
     return out
