@@ -1,49 +1,90 @@
 """Zip archives already in storage, expanded into one row per member.
 
-Archives are read with the ``binaryFile`` source and expanded with ``mapInPandas``: each
-archive is opened inside one task (so it must fit in that task's memory), archives are
-spread over tasks by Spark, and nothing passes through the driver. A corrupt archive
-becomes one failure row and does not stop the others.
+One step reads the archives' directories, a few kilobytes each; the members are then dealt to all tasks, however few
+archives there are. A task reads its members in pieces, so neither an archive nor a member has to fit in memory.
 """
 
 from __future__ import annotations
 
-import io
 import zipfile
+from collections.abc import Callable, Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-MEMBER_SCHEMA = ("archive string, member string, bytes bigint, lines bigint, status string, error string")
-_COLUMNS = ["archive", "member", "bytes", "lines", "status", "error"]
+from tessera.sinks.named_files import file_system
 
+MEMBER_SCHEMA = "path string, member string, position bigint, bytes bigint, lines bigint, error string"
+_COLUMNS = [field.split()[0] for field in MEMBER_SCHEMA.split(", ")]
+#: Bytes of a member that are held at a time.
+PIECE = 1 << 20
 
-def _members(archive: str, content: bytes) -> list[tuple]:
-    try:
-        rows = []
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            for info in zf.infolist():
-                if info.is_dir():
-                    continue
-                data = zf.read(info)
-                rows.append((archive, info.filename, len(data), data.count(b"\n"), "ok", None))
-        return rows
-    except Exception as exc:
-        return [(archive, None, None, None, "error", f"{type(exc).__name__}: {exc}" or type(exc).__name__)]
 
+class _File:
+    """An open file for ``zipfile``, which looks before the start of very small archives and expects an OSError there."""
 
-def _expand(batches):
-    for pdf in batches:
-        rows = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            rows.extend(_members(path.rsplit("/", 1)[-1], bytes(content)))
-        yield pd.DataFrame(rows, columns=_COLUMNS).astype({"bytes": "Int64", "lines": "Int64"})
+    def __init__(self, file: pa.NativeFile):
+        self.file = file
+
+    def __getattr__(self, name: str):
+        return getattr(self.file, name)
+
+    def seek(self, offset: int, whence: int = 0) -> int:
+        if whence == 2 and self.file.size() + offset < 0:
+            raise OSError("before the start of the file")
+        return self.file.seek(offset, whence)
+
+
+def _rows(read: Callable[[zipfile.ZipFile, dict], Iterator[dict]]) -> Callable:
+    """For rows with the path of an archive: what ``read`` finds in it, or one row with the error."""
+
+    def run(batches):
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                try:
+                    store, path = file_system(row["path"])
+                    with store.open_input_file(path) as file, zipfile.ZipFile(_File(file)) as archive:
+                        found += [row | new for new in read(archive, row)]
+                except Exception as error:
+                    found.append({"path": row["path"], "error": f"{type(error).__name__}: {error}"})
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r.get(c) for r in found], pa.int64() if c in ("position", "bytes", "lines") else pa.string())
+                 for c in _COLUMNS], _COLUMNS)
+
+    return run
+
+
+def _directory(archive: zipfile.ZipFile, row: dict) -> Iterator[dict]:
+    for position, info in enumerate(archive.infolist()):
+        if not info.is_dir():
+            yield {"member": info.filename, "position": position}
+
+
+def _measure(archive: zipfile.ZipFile, row: dict) -> Iterator[dict]:
+    size = lines = 0
+    # A name may occur twice in an archive, so the position counts.
+    with archive.open(archive.infolist()[row["position"]]) as member:
+        while piece := member.read(PIECE):
+            size, lines = size + len(piece), lines + piece.count(b"\n")
+    yield {"bytes": size, "lines": lines}
 
 
 def read_zip_members(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
     """One row per member of each readable archive: archive file name, member path,
-    uncompressed bytes, newline-terminated lines, status 'ok'; a corrupt archive gives
-    one row with status 'error' and the message."""
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    return files.mapInPandas(_expand, MEMBER_SCHEMA)
+    uncompressed bytes, newline-terminated lines, status 'ok'; an archive that is corrupt, be it in one
+    member, gives one row with status 'error' and the message."""
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path).select("path")
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    listed = archives.repartition(tasks, "path").mapInArrow(_rows(_directory), MEMBER_SCHEMA)
+    measured = listed.where("error is null").repartition(tasks, "path", "position").mapInArrow(_rows(_measure), MEMBER_SCHEMA)
+    failed = listed.where("error is not null")
+    of_archive = Window.partitionBy("path")
+    rows = measured.union(failed).withColumns({
+        "failure": F.max("error").over(of_archive), "place": F.row_number().over(of_archive.orderBy("error", "position"))})
+    kept = rows.where("failure is null or place = 1")
+    ok = F.col("failure").isNull()
+    return kept.select(F.element_at(F.split("path", "/"), -1).alias("archive"), *(F.when(ok, F.col(c)).alias(c)
+                       for c in ("member", "bytes", "lines")), F.when(ok, "ok").otherwise("error").alias("status"),
+                       F.col("failure").alias("error"))

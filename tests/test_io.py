@@ -104,3 +104,28 @@ def test_jdbc_round_trip(spark, fn):
     d = data_dir("odd")
     out = fn(spark, d)
     assert_same(out.toDF(*[c.lower() for c in out.columns]), duck(d), io.READ_JDBC_SQL)
+
+
+def test_zip_members_one_by_one(spark, tmp_path):
+    """Made-up archives: one good with a repeated name, one cut off, one with a damaged member, one empty."""
+    import zipfile
+
+    from tessera.sources.archives import read_zip_members
+
+    for name in ("good", "cut", "damaged"):
+        with zipfile.ZipFile(tmp_path / f"{name}.zip", "w") as archive:
+            archive.writestr("folder/", "")
+            archive.writestr("folder/a.txt", "one\ntwo\nthree")
+            archive.writestr("b.txt", "x" * 3_000_000 + "\n")
+            if name == "good":
+                archive.writestr("b.txt", "")
+    zipfile.ZipFile(tmp_path / "empty.zip", "w").close()
+    data = (tmp_path / "cut.zip").read_bytes()
+    (tmp_path / "cut.zip").write_bytes(data[:len(data) // 2])
+    data = (tmp_path / "damaged.zip").read_bytes()
+    (tmp_path / "damaged.zip").write_bytes(data.replace(b"two", b"TWO"))
+    rows = read_zip_members(spark, str(tmp_path)).collect()
+    assert sorted(tuple(r)[:4] for r in rows if r["status"] == "ok") == [
+        ("good.zip", "b.txt", 0, 0), ("good.zip", "b.txt", 3_000_001, 1), ("good.zip", "folder/a.txt", 13, 2)]
+    assert sorted((r["archive"], r["member"], bool(r["error"])) for r in rows if r["status"] == "error") == [
+        ("cut.zip", None, True), ("damaged.zip", None, True)]
