@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterator
+from itertools import islice
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tessera.common import quote
 
+#: Leaves that a task holds at a time.
+LEAVES = 1 << 14
+
 
 def json_kind(text: Column) -> Column:
     """'object', 'array', 'scalar', 'null' or null (unparseable / null text) for JSON text."""
@@ -24,43 +35,46 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(json_kind(text) == F.lit("object"), F.lit(False))
 
 
-#: A number outside strings, after whatever stands before it.
-BARE_NUMBER = r'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-])*+)(-?[0-9][0-9.eE+-]*+)'
-#: A whole string, or a character that is no bracket.
-NO_BRACKET = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^\[\]{}]'
+#: A string, a bracket, comma or colon, or another literal.
+TOKEN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"|[{}\[\],:]|[^\s{}\[\],:"]+', re.DOTALL)
+
 
+def _unquoted(token: str) -> str:
+    if "\\" not in token:
+        return token[1:-1]
+    # Halves of a surrogate pair that stand alone are no text.
+    return json.loads(token, strict=False).encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
-def _members(node: Column, sep: str) -> Column:
-    """Children of an object or array as an array of nodes; anything else as itself.
 
-    A node has its path, kind and text. Kinds come from the variant form, text from the string form.
+def json_leaves(text: str, sep: str) -> Iterator[tuple[str | None, str | None]]:
+    """Path and value of every leaf of valid JSON; an empty object or array is a leaf with neither.
+
+    Open objects and arrays are kept on a list of its own, so documents may be nested as deeply as they like.
     """
-    text = node["text"]
-
-    def child(key: Column, value: Column, as_text: Column) -> Column:
-        shape = F.schema_of_variant(value)
-        kind = (F.when(shape.startswith("OBJECT"), "object").when(shape.startswith("ARRAY"), "array")
-                .when(shape == "VOID", "null").otherwise("scalar"))
-        return F.struct(F.concat_ws(sep, node["path"], key).alias("path"), kind.alias("kind"), as_text.alias("text"))
-
-    strings = F.from_json(text, "map<string,string>")
-    items = F.from_json(text, "array<string>")
-    fields = F.transform(F.map_entries(F.from_json(text, "map<string,variant>")),
-                         lambda e: child(e["key"], e["value"], F.element_at(strings, e["key"])))
-    places = F.transform(F.from_json(text, "array<variant>"),
-                         lambda x, i: child(i.cast("string"), x, F.element_at(items, i + 1)))
-    return F.when(node["kind"] == "object", fields).when(node["kind"] == "array", places).otherwise(F.array(node))
-
-
-def json_depth(text: Column) -> Column:
-    """How many objects and arrays lie inside each other at most, by the brackets outside strings."""
-    brackets = F.split(F.regexp_replace(text, NO_BRACKET, ""), "")
-    step = F.aggregate(
-        brackets, F.struct(F.lit(0).alias("now"), F.lit(0).alias("most")),
-        lambda at, c: F.struct(
-            (at["now"] + F.when(c.isin("{", "["), 1).when(c.isin("}", "]"), -1).otherwise(0)).alias("now"),
-            F.greatest(at["most"], at["now"] + F.when(c.isin("{", "["), 1).otherwise(0)).alias("most")))
-    return step["most"]
+    open_: list[list] = []  # path of the object or array, key or position of the next value, members so far
+    for token in map(itemgetter(0), TOKEN.finditer(text)):
+        if token == ",":
+            frame = open_[-1]
+            frame[1] = frame[1] + 1 if isinstance(frame[1], int) else None
+            continue
+        if token == ":":
+            continue
+        if token in ("}", "]"):
+            if not open_.pop()[2]:
+                yield None, None
+            continue
+        if open_ and open_[-1][1] is None:
+            open_[-1][1] = _unquoted(token)
+            continue
+        path = None
+        if open_:
+            frame = open_[-1]
+            frame[2] += 1
+            path = str(frame[1]) if frame[0] is None else f"{frame[0]}{sep}{frame[1]}"
+        if token in ("{", "["):
+            open_.append([path, None if token == "{" else 0, 0])
+        else:
+            yield path, _unquoted(token) if token[0] == '"' else None if token == "null" else token
 
 
 def flatten_json_paths(df: DataFrame, id_cols, json_col: str, sep: str = "_", keep_empty: bool = False) -> DataFrame:
@@ -69,24 +83,24 @@ def flatten_json_paths(df: DataFrame, id_cols, json_col: str, sep: str = "_", ke
     Paths join object keys and 0-based array positions with ``sep`` (``location_lat``,
     ``tags_0``). Values are text: strings unquoted, numbers and booleans as written,
     JSON null as null. Empty objects and arrays give no row, or with ``keep_empty`` one row with
-    neither path nor value. Documents that are not an object or array give no row.
-
-    One light pass finds the greatest depth. The documents are then read once, and each level
-    opens what is still an object or array while leaves pass through.
+    neither path nor value. Documents that are not an object or array give no row. Each document is
+    read once, whatever its depth.
     """
-    ids = [F.col(quote(c)) for c in id_cols]
     text = F.col(quote(json_col))
-    kind = json_kind(text)
-    documents = df.select(*ids, text.alias("__text"), kind.alias("__kind")).filter("__kind in ('object', 'array')")
-    depth = documents.agg(F.max(json_depth(F.col("__text")))).first()[0] or 0
-    nodes = documents.select(*ids, F.struct(
-        F.lit(None).cast("string").alias("path"), F.col("__kind").alias("kind"),
-        F.regexp_replace("__text", BARE_NUMBER, '$1"$2"').alias("text")).alias("__node"))
-    explode = F.explode_outer if keep_empty else F.explode
-    for _ in range(depth):
-        nodes = nodes.select(*ids, explode(_members(F.col("__node"), sep)).alias("__node"))
-    return nodes.select(*ids, F.col("__node.path").alias("path"),
-                        F.when(F.col("__node.kind") != "null", F.col("__node.text")).alias("value"))
+    documents = df.filter(json_kind(text).isin("object", "array")).select(*(F.col(quote(c)) for c in id_cols), text.alias(json_col))
+    schema = StructType([*documents.schema.fields[:-1], StructField("path", StringType()), StructField("value", StringType())])
+
+    def flatten(batches):
+        for batch in batches:
+            rows = ((i, *leaf) for i, document in enumerate(batch.column(batch.num_columns - 1).to_pylist())
+                    for leaf in json_leaves(document, sep) if keep_empty or leaf[0] is not None)
+            while part := list(islice(rows, LEAVES)):
+                at, path, value = zip(*part)
+                kept = batch.take(pa.array(at))
+                yield pa.RecordBatch.from_arrays([*kept.columns[:-1], pa.array(path, pa.string()), pa.array(value, pa.string())],
+                                                 schema.names)
+
+    return documents.mapInArrow(flatten, schema)
 
 
 def parse_json_object(df: DataFrame, json_col: str, schema, output: str = "doc") -> DataFrame:

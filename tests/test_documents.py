@@ -22,6 +22,12 @@ def test_deep_documents(spark):
     assert _flat(spark, deep, '{"x":"[[[["}') == {(0, "_".join("k" * 12)): "1.0", (1, "x"): "[[[["}
 
 
+def test_the_plan_does_not_grow_with_depth(spark):
+    texts = ['{"k":' * 300 + '[[], {"": 1, "a\\u00e9\\"b\\\\": [ ]}, "\\ud800"]' + "}" * 300, '{"a":1}']
+    path = "_".join("k" * 300)
+    assert _flat(spark, *texts) == {(0, f"{path}_1_"): "1", (0, f"{path}_2"): "\ufffd", (1, "a"): "1"}
+
+
 def test_documents_are_read_once(spark, scratch):
     spark.createDataFrame([(1, '{"a":{"b":[1,2]}}')], "id int, doc string").write.parquet(scratch + "/docs")
     flat = flatten_json_paths(spark.read.parquet(scratch + "/docs"), ["id"], "doc")
