@@ -100,30 +100,43 @@ def sensor_daily_readings(spark: SparkSession, data_dir: str, checkpoint_path: s
 
     Each micro-batch lands the IoT messages that name a sensor, one row per distinct payload with the
     greatest ``seq`` it came with. Payloads repeated across batches meet on reading, so messages
-    count in their own day however late they arrive, and the stream keeps no state.
+    count in their own day however late they arrive, and the stream keeps no state. A message whose time can't be
+    read is set aside (see ``unreadable_readings``) and doesn't stop the others.
     """
     root = output_path or scratch_path(spark, "sensor-daily-readings")
-    doc = F.from_json("payload", payload_schema("iot"))
     iot = (feed_stream(spark, data_dir, max_files_per_trigger=max_files_per_trigger)
-           .filter(route_of(F.col("event_type")) == "iot").withColumn("doc", doc).filter("doc.sensorId is not null")
-           .select(F.sha2("payload", 256).alias("digest"), "seq", F.struct(
-               F.col("doc.sensorId").alias("sensor_id"), F.col("doc.sensorType").alias("sensor_type"),
-               F.to_date(F.substring("doc.timestamp", 1, 10)).alias("day"),
-               F.to_timestamp_ntz("doc.timestamp").alias("event_time"),
-               F.col("doc.batteryLevel").cast("double").alias("battery"),
-               F.col("doc.status").alias("status")).alias("reading")))
-
-    def distinct(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("digest").agg(F.max("seq").alias("seq"), F.any_value("reading").alias("reading"))
-
-    _run(iot, _batch_writer(f"{root}/readings", transform=distinct), checkpoint_path or f"{root}/_checkpoints")
-    landed = _read_batches(spark, f"{root}/readings", "digest string, seq bigint, reading struct<sensor_id: string, "
-                           "sensor_type: string, day: date, event_time: timestamp_ntz, battery: double, status: string>")
-    return distinct(landed).select("seq", "reading.*").groupBy("sensor_id", "sensor_type", "day").agg(
+           .filter(route_of(F.col("event_type")) == "iot").withColumn("doc", F.from_json("payload", payload_schema("iot")))
+           .filter("doc.sensorId is not null")
+           .withColumns({"day": F.substring("doc.timestamp", 1, 10).try_cast("date"),
+                         "event_time": F.col("doc.timestamp").try_cast("timestamp_ntz")}))
+    unreadable = F.col("doc.timestamp").isNotNull() & (F.col("day").isNull() | F.col("event_time").isNull())
+    rows = iot.select(F.sha2("payload", 256).alias("digest"), "seq", F.struct(
+        F.col("doc.sensorId").alias("sensor_id"), F.col("doc.sensorType").alias("sensor_type"), "day", "event_time",
+        F.col("doc.batteryLevel").try_cast("double").alias("battery"), F.col("doc.status").alias("status"),
+        F.when(unreadable, F.col("payload")).alias("unreadable")).alias("reading"))
+    _run(rows, _batch_writer(f"{root}/readings", transform=_distinct_readings), checkpoint_path or f"{root}/_checkpoints")
+    return _landed_readings(spark, root).where("unreadable is null").groupBy("sensor_id", "sensor_type", "day").agg(
         F.count(F.lit(1)).alias("readings"), F.avg("battery").alias("avg_battery"),
         F.max(F.struct("event_time", "seq", "status"))["status"].alias("last_status"))
 
 
+def _distinct_readings(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("digest").agg(F.max("seq").alias("seq"), F.any_value("reading").alias("reading"))
+
+
+def _landed_readings(spark: SparkSession, output_path: str) -> DataFrame:
+    landed = _read_batches(spark, f"{output_path}/readings", "digest string, seq bigint, reading struct<sensor_id: string, "
+                           "sensor_type: string, day: date, event_time: timestamp_ntz, battery: double, status: string, "
+                           "unreadable: string>")
+    return _distinct_readings(landed).select("seq", "reading.*")
+
+
+def unreadable_readings(spark: SparkSession, output_path: str) -> DataFrame:
+    """seq and payload of the distinct sensor messages under ``output_path`` whose time can't be read."""
+    return _landed_readings(spark, output_path).where("unreadable is not null").select(
+        "seq", F.col("unreadable").alias("payload"))
+
+
 # ---------------------------------------------------------------- landing by type
 
 QUARANTINE = "quarantine"

@@ -90,3 +90,18 @@ def test_last_status_prefers_the_greatest_seq(spark, scratch):
      .selectExpr("*", "timestamp'2024-03-01 10:00:01' as received_at").write.parquet(scratch + "/city_feed.parquet"))
     row = feed.sensor_daily_readings(spark, scratch).first()
     assert (row["readings"], row["last_status"]) == (2, "A")
+
+
+def test_unreadable_times_are_set_aside(spark, scratch):
+    """Made-up messages: two of them have a time that can't be read, also after a restart."""
+    message = '{"sensorId":"s1","sensorType":"noise","timestamp":"%s","status":"%s"}'
+
+    def deliver(first, *times):
+        rows = [(first + i, "iot", message % (time, first + i)) for i, time in enumerate(times)]
+        (spark.createDataFrame(rows, "seq bigint, event_type string, payload string").coalesce(1)
+         .selectExpr("*", "timestamp'2024-03-01 10:00:01' as received_at").write.mode("append").parquet(scratch + "/city_feed.parquet"))
+        return feed.sensor_daily_readings(spark, scratch, output_path=scratch + "/out").first()
+
+    assert deliver(1, "2024-03-01T10:00:00", "unknown", "2024-03-01T11:00:00")["readings"] == 2
+    assert deliver(4, "2024-03-01T12:00:00", "2024-03-01Tnoon")["readings"] == 3
+    assert sorted(r["seq"] for r in feed.unreadable_readings(spark, scratch + "/out").collect()) == [2, 5]
