@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import words as w
+from tessera.llm.workers import tidy
 
 WINDOW, GRAM = 10, 5
 BLOCK_WORDS = 4 << 20
@@ -138,7 +139,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     found, blocks = None, 0
     for ids, texts in _blocks(benchmark, item_col, item_text_col, block_words):
         index = Index.of(ids, texts, window, gram) if len(ids) else None
-        part = docs.mapInArrow(_search(docs.sparkSession.sparkContext.broadcast(index), window, gram),
+        part = docs.mapInArrow(tidy(_search(docs.sparkSession.sparkContext.broadcast(index), window, gram)),
                                "id bigint, digest bigint, n_words bigint, items array<string>, spans array<bigint>")
         found, blocks = part if found is None else found.union(part), blocks + 1
     one = found.groupBy("id", "digest").agg(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tessera.common import scratch_path
 from tessera.llm.tables import HashTable, by_shard, shard_of, write_shard
 from tessera.llm.words import mix
+from tessera.llm.workers import tidy
 
 
 class IdList:
@@ -32,8 +33,8 @@ class IdList:
                 write_shard(folder, shard, np.unique(part["key"].to_numpy().view(np.uint64)))
                 yield pa.RecordBatch.from_pydict({"shard": [shard]})
 
-        ids.dropna().mapInArrow(add_shard, "shard int, key bigint").repartitionById(shards, "shard").mapInArrow(
-            write, "shard bigint").collect()
+        ids.dropna().mapInArrow(tidy(add_shard), "shard int, key bigint").repartitionById(shards, "shard").mapInArrow(
+            tidy(write), "shard bigint").collect()
 
     def has(self, ids: np.ndarray) -> np.ndarray:
         """Which of the ids are listed."""

@@ -17,25 +17,32 @@ def cache() -> dict:
     return _caches[-1]
 
 
-def begin(owner: str) -> None:
-    """Give back what the tasks of another operator left in this worker."""
+def _begin(owner: str) -> None:
     global _owner
     if _owner != owner:
         _owner = owner
         for held in _caches:
             held.clear()
-        pa.default_memory_pool().release_unused()
-        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-        if trim:
-            trim(0)
+
+
+def give_back() -> None:
+    """Return freed memory to the system instead of keeping it for this worker's next task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def tidy(run: Callable) -> Callable:
-    """A function over Arrow batches that first frees what other operators left in its worker."""
+    """A function over Arrow batches that leaves little behind in its worker.
+
+    It first empties the caches that another operator filled, and at its end gives back what it freed.
+    """
     owner = f"{run.__module__}.{run.__qualname__}"
 
     def tidied(batches):
-        begin(owner)
+        _begin(owner)
         yield from run(batches)
+        give_back()
 
     return tidied
