@@ -29,7 +29,7 @@ from tessera.llm import words as w
 from tessera.llm.pieces import word_strings
 from tessera.llm.tables import HashTable, by_shard, shard_of, totals, write_shard
 
-SHARDS = 3
+SHARDS = 2
 #: Language of texts without one.
 UNKNOWN = "und"
 #: Counts that a task gathers before it passes them on.
@@ -180,28 +180,47 @@ def _frequent(docs: DataFrame, words: Counts, most_words: int, least: int, shard
 
 
 def _described(docs: DataFrame, levels: list[Counts]) -> DataFrame:
-    """lang, key, size and a of every frequent phrase, counts of both sides of each cut, and its two shorter phrases."""
-    sides = [f"{side}{k}" for k in range(1, len(levels)) for side in ("l", "r")]
+    """lang, key, size and a of every frequent phrase, counts of both sides of each cut, and its two shorter phrases.
+
+    Tasks pass on only the words of the frequent phrases that they meet; counts are looked up once for each phrase.
+    """
+    most = len(levels)
+    spelt = [f"w{i}" for i in range(most)]
+    sides = [f"{side}{k}" for k in range(1, most) for side in ("l", "r")]
     numbers = ["key", "size", "a", "head", "tail", *sides]
 
-    def run(batches):
-        unseen = [Unseen() for _ in levels]
-        for langs, words in _runs(batches):
-            by_size, inside = zip(*(words.phrases(n) for n in range(1, len(levels) + 1)))
-            for n in range(2, len(levels) + 1):
-                keys, at = unseen[n - 1](by_size[n - 1], np.flatnonzero(inside[n - 1]))
-                a = levels[n - 1].find(keys)
-                keys, at, a = keys[a > 0], at[a > 0], a[a > 0]
-                head, tail = by_size[n - 2][at], by_size[n - 2][at + 1]
-                columns = [keys.view(np.int64), np.full(len(keys), n), a, head.view(np.int64), tail.view(np.int64)]
-                for k in range(1, len(levels)):
-                    columns += [levels[k - 1].find(by_size[k - 1][at]), levels[n - k - 1].find(by_size[n - k - 1][at + k])
-                                ] if k < n else [np.zeros(len(keys), np.int64)] * 2
+    def spell(batches):
+        unseen = [Unseen() for _ in range(most + 1)]
+        for langs, run in _runs(batches):
+            for n in range(2, most + 1):
+                keys, inside = run.phrases(n)
+                keys, at = unseen[n](keys, np.flatnonzero(inside))
+                at = at[levels[n - 1].find(keys) > 0]
+                words = [run.keys[at + i].view(np.int64) if i < n else np.zeros(len(at), np.int64) for i in range(most)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(langs[words.words.text_of[at]], pa.string()), *map(pa.array, columns)], ["lang", *numbers])
-
-    rows = docs.mapInArrow(run, "lang string, " + ", ".join(f"{n} bigint" for n in numbers))
-    return rows.groupBy("lang", "key").agg(*(F.max(n).alias(n) for n in numbers[1:]))
+                    [pa.array(langs[run.words.text_of[at]], pa.string()), pa.array(np.full(len(at), n)), *map(pa.array, words)],
+                    ["lang", "size", *spelt])
+
+    def look_up(batches):
+        for batch in batches:
+            size = batch.column(1).to_numpy()
+            for n in range(2, most + 1):
+                rows = np.flatnonzero(size == n)
+                words = np.stack([batch.column(2 + i).to_numpy()[rows] for i in range(n)], 1).ravel().view(np.uint64)
+
+                def part(start: int, many: int) -> np.ndarray:
+                    """Keys of some neighbouring words of each phrase."""
+                    return (words if many == 1 else w.ngrams(words, many))[np.arange(len(rows)) * n + start]
+
+                key, head, tail = part(0, n), part(0, n - 1), part(1, n - 1)
+                columns = [key.view(np.int64), size[rows], levels[n - 1].find(key), head.view(np.int64), tail.view(np.int64)]
+                for k in range(1, most):
+                    columns += [levels[k - 1].find(part(0, k)), levels[n - k - 1].find(part(k, n - k))
+                                ] if k < n else [np.zeros(len(rows), np.int64)] * 2
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows)), *map(pa.array, columns)], ["lang", *numbers])
+
+    fields = lambda names: "lang string, " + ", ".join(f"{n} bigint" for n in names)
+    return docs.mapInArrow(spell, fields(["size", *spelt])).distinct().mapInArrow(look_up, fields(numbers))
 
 
 def _texts(docs: DataFrame, wanted: Counts, most_words: int) -> DataFrame:
