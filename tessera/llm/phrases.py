@@ -33,7 +33,7 @@ SHARDS = 2
 #: Language of texts without one.
 UNKNOWN = "und"
 #: Counts that a task gathers before it passes them on.
-BATCH_KEYS = 2 << 20
+BATCH_KEYS = 4 << 20
 
 _BYTES = np.arange(256)
 #: Marks that end a piece of text; no phrase goes beyond them.
@@ -92,7 +92,7 @@ def _added(rows: Iterator[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
 
     for group, keys in rows:
         if len(keys):
-            held.setdefault(group, []).append(totals(keys, np.ones(len(keys), np.int64)))
+            held.setdefault(group, []).append(np.unique(keys, return_counts=True))
             size += len(held[group][-1][0])
             if size > BATCH_KEYS:
                 yield from flush()
@@ -264,9 +264,8 @@ def collocations(documents: DataFrame, text_col: str = "text", lang_col: str = "
 
     def count_words(batches):
         for langs, run in _runs(batches):
-            of = langs[run.words.text_of]
-            for lang in np.unique(of.astype(str)):
-                yield lang, run.keys[of == lang]
+            for lang in set(langs.tolist()):
+                yield lang, run.keys[(langs == lang)[run.words.text_of]]
 
     words = stored(docs.mapInArrow(lambda batches: _added(count_words(batches), ["lang", "key", "n"]),
                                    "lang string, key bigint, n bigint").groupBy("lang", "key").agg(F.sum("n").alias("n")), "words")
