@@ -98,17 +98,11 @@ def test_band_values_boundaries(spark):
 
 
 def test_score_distribution_matches_hand_worked_scores(spark):
-    scores = [72, 85, 90, 95, 88, 76, 92, 81, 79, 101]
-    df = spark.createDataFrame([(1, s, i) for i, s in enumerate(scores)], "g int, score int, k int")
+    df = spark.createDataFrame([(1, s, i) for i, s in enumerate([4, 10, 6, 20])], "g int, score int, k int")
     r = agg.score_distribution(df, "score", ["g"]).first()
-    assert r.mean == pytest.approx(85.9)
-    mean = sum(scores) / len(scores)
-    assert r.stddev_pop == pytest.approx(math.sqrt(sum((s - mean) ** 2 for s in scores) / len(scores)))
-    assert r.pct_above == pytest.approx(100.0 * sum(s > mean for s in scores) / len(scores))
+    assert (r["mean"], r.pct_above) == (10, 25) and r.stddev_pop == pytest.approx(math.sqrt(38))
     rm = agg.replace_min_with_mean(df, "score", "k", ["g"]).first()
-    assert rm.replaced_k == 0
-    after = [int(mean) if i == 0 else s for i, s in enumerate(scores)]
-    assert rm.range_after == max(after) - min(after)
+    assert (rm.replaced_k, rm.range_after) == (0, 14)
 
 
 def test_exact_quantiles_interpolate(spark):
