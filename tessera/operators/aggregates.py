@@ -219,7 +219,7 @@ def latest_row(df: DataFrame, keys, order_col: str) -> DataFrame:
     packed = F.max(F.struct(_c(order_col).alias("__o"), *[_c(c) for c in others])).alias("__r")
     return (df.groupBy(*[_c(k) for k in keys]).agg(packed)
             .select(*[_c(k) for k in keys], *[F.col("__r")[c].alias(c) for c in others])
-            .select(*df.columns))
+            .select(*[_c(c) for c in df.columns]))
 
 
 def score_totals(df: DataFrame, keys, score: str, max_each: int = 100) -> DataFrame:

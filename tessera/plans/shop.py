@@ -25,6 +25,7 @@ from tessera.functions.text import phone_std, year_in_parens
 from tessera.functions.text import collapse_whitespace
 from tessera.operators import aggregates as agg
 from tessera.operators import cleaning, columns, features, joins, profiling, quality
+from tessera.sinks.keyed_tables import KeyedTable
 from tessera.sources.files import read_table
 
 ORDER_LINE_COLUMNS = ["quantity", "unit_price", "line_total", "discount_amount"]
@@ -635,16 +636,15 @@ def incremental_load(spark: SparkSession, data_dir: str, as_of=None, output_path
                      ) -> DataFrame:
     """Current state of the order batches (latest ``updated_at`` per order), as of a cut-off.
 
-    The state is written as Parquet to a new location (no transactions) and returned as
-    read back from there.
+    The state lies in buckets by order. Where ``output_path`` holds an earlier state, the batches are merged into it and
+    only buckets with changed orders are rewritten, so loading the same batches again changes nothing.
     """
     batches = _t(spark, data_dir, "shop_orders")
     if as_of is not None:
         batches = batches.filter(F.col("updated_at") <= F.lit(as_of).cast("timestamp"))
-    state = agg.latest_row(batches, ["order_id"], "updated_at")
-    path = output_path or scratch_path(spark, "incremental-load")
-    state.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    state = KeyedTable(output_path or scratch_path(spark, "incremental-load"), batches.schema, ("order_id",), "updated_at")
+    state.upsert(batches)
+    return state.rows(spark)
 
 
 INCREMENTAL_LOAD_SQL = """
