@@ -166,6 +166,44 @@ def test_urls(spark):
         ("m.adult-x.example.org", "/", "^adult^", "block"), ("adults.org", "/pills", "^pills^", "block")]
 
 
+def test_url_rules_keep_other_columns(spark):
+    pages = spark.createDataFrame([("http://a.com/x", "Main Street 5", 7, "mine"), (None, None, None, None)],
+                                  "url string, address string, `a.match` int, verdict string")
+    judged = url_rules.judge(pages, url_rules.UNWANTED)
+    assert judged.columns == ["url", "address", "a.match", "host", "path", "rule", "verdict"]
+    assert [tuple(r) for r in judged.collect()] == [
+        ("http://a.com/x", "Main Street 5", 7, "a.com", "/x", None, "allow"), (None, None, None, "", "", None, "allow")]
+    assert url_rules.judge(pages.limit(0), []).count() == 0
+
+
+def test_filter_lists(spark):
+    """Lines made up for the test, in the syntax of public filter lists."""
+    rules = list(url_rules.filter_list([
+        "! a comment", "[Adblock Plus 2.0]", "", "||ads.example.com^", "@@||ads.example.com/help/", "/banner/*/img^", "|https://start.org/",
+        "end.swf|", "a.com##.box", "||b.com^$third-party", "*"]))
+    assert len(rules) == 5
+    urls = {"http://ads.example.com/x": "block", "http://x.ADS.example.com": "block", "http://ads.example.com.evil.org/": "allow",
+            "http://bads.example.com/": "allow", "https://ads.example.com/help/1": "allow", "http://q.de/banner/7/img": "block",
+            "http://q.de/banner/7/img.png": "allow", "http://start.org/a": "block", "http://q.de/start.org/": "allow",
+            "http://q.de/end.swf": "block", "http://q.de/end.swf/2": "allow", "http://b.com/": "allow"}
+    got = url_rules.judge(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()
+    assert {r["url"]: r["verdict"] for r in got} == urls
+
+
+def test_many_url_rules_equal_trying_each(spark):
+    """The index finds the same first rule as running every rule on every URL."""
+    pages = spark.read.parquet(data_dir("sf0.001") + "/pages.parquet").select("url").distinct()
+    words = sorted({w for r in pages.collect() for w in url_rules.WORD.findall(r["url"] or "")})
+    lines = [form % w for i, w in enumerate(words) for form in [("||%s^", "/%s/", "^%s*", "@@/%s|", "%s")[i % 5]]]
+    rules = [*url_rules.filter_list(lines), *jobs.SITE_RULES, *url_rules.UNWANTED]
+    ranked = [(r, r.regex()) for r in sorted(set(rules), key=url_rules.Rule.rank)]
+    judged = url_rules.judge(pages, rules).collect()
+    assert len({r["rule"] for r in judged}) > 5
+    for row in judged[:300]:
+        first = next((r for r, regex in ranked if regex.match(f"//{row['host']}{row['path']}")), None)
+        assert (row["rule"], row["verdict"]) == ((first.text, first.verdict) if first else (None, "allow"))
+
+
 def test_pipeline_keeps_what_is_clean(spark):
     import corpus_pipeline
 
