@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from tessera.common import stored
+from tessera.common import quote, stored
 from tessera.llm import words as w
 from tessera.llm.pieces import PIECE_BPE, by_text, word_pieces
 
@@ -24,8 +24,11 @@ BANDS = {"chars_per_token": (4.0, 6.0), "entropy": (2.0, 12.0)}
 #: Single-byte tokens above the upper quartile of the group that a text may have, as a share of its tokens.
 BYTE_SHARE_ABOVE = 0.05
 MEASURES = ["chars_per_token", "byte_share", "entropy"]
-#: With fewer documents a group's spread and its change with length are those of all groups. Its level is its own.
-LEAST_DOCUMENTS = 100
+#: How a measure changes with length, and how far it spreads, is a blend of what the group's own texts say and of what all
+#: groups say. The group's own share is n / (n + this number) for n texts. Its level is always its own.
+BORROWED_DOCUMENTS = 30
+#: What a text counts in the line of another length, for each doubling between the two.
+NEIGHBOUR_WEIGHT = 0.1
 
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", np.uint8))
 _IN_LINE = np.arange(256) != 0x0A
@@ -114,37 +117,48 @@ def measure(documents: DataFrame, text_col: str = "text", name: str = PIECE_BPE,
     return documents.select(*kept.columns, text_col).mapInArrow(run, schema)
 
 
+def _own_share(n: Column) -> Column:
+    return n / (n + BORROWED_DOCUMENTS)
+
+
 def _lines(rows: DataFrame) -> DataFrame:
-    """band_group, octave, small, and slope and start of each measure's usual line over the log of the token count.
+    """band_group, octave, and slope and start of each measure's usual line over the log of the token count.
 
-    Where a group has fewer than LEAST_DOCUMENTS texts in an octave, its own nearest octaves are added until there are
-    enough. Groups that are smaller than that altogether get the mean line of the others, which tells how a measure
-    changes with length, but not its level. Every group counts the same in each octave of that mean.
+    Every line runs through the mean of the group's texts in that octave and, by a small weight, in those around it, which
+    decide where the octave has few texts. The slope leans on that of all groups the more, the fewer these texts are.
     """
     sums = {"n": F.count("*"), "x": F.sum("log"), "xx": F.sum(F.col("log") * F.col("log"))}
     for m in BANDS:
         sums |= {f"{m}_y": F.sum(m), f"{m}_xy": F.sum(F.col(m) * F.col("log"))}
-    parts = rows.groupBy("band_group", "octave").agg(*(c.alias(n) for n, c in sums.items()))
-    wanted = parts.select("band_group").distinct().crossJoin(parts.select(F.col("octave").alias("at")).distinct())
-    distance = F.abs(F.col("octave") - F.col("at"))
-    nearest = Window.partitionBy("band_group", "at").orderBy(distance)
-    pooled = wanted.join(parts, "band_group").withColumns({n: F.sum(n).over(nearest) for n in sums})
-    # The nearest octaves that are enough; else all of them, which is the farthest distance.
-    order = F.when(F.col("n") >= LEAST_DOCUMENTS, distance).otherwise(1000 - distance)
-    pooled = pooled.groupBy("band_group", "at").agg(F.max("n").alias("total"), F.min_by(F.struct(*sums), order).alias("s"))
-    pooled = pooled.select("band_group", F.col("at").alias("octave"), "total", "s.*")
+    parts = stored(rows.groupBy("band_group", "octave").agg(*(c.alias(n) for n, c in sums.items())), "fertility-parts")
+    weight = F.pow(F.lit(NEIGHBOUR_WEIGHT), F.abs(F.col("octave") - F.col("at")))
+    pooled = (parts.select("band_group", F.col("octave").alias("at")).join(parts, "band_group").groupBy("band_group", "at")
+              .agg(*(F.sum(F.col(n) * weight).alias(n) for n in sums)).withColumnRenamed("at", "octave"))
     spread = F.col("n") * F.col("xx") - F.col("x") * F.col("x")
-    slopes = {f"{m}_slope": F.when(spread > 1e-6 * F.col("n"), (F.col("n") * F.col(f"{m}_xy") - F.col("x") * F.col(f"{m}_y"))
-                                   / spread).otherwise(0.0) for m in BANDS}
-    lines = pooled.withColumns(slopes).withColumns(
-        {f"{m}_start": (F.col(f"{m}_y") - F.col(f"{m}_slope") * F.col("x")) / F.col("n") for m in BANDS})
-    names = [f"{m}_{part}" for m in BANDS for part in ("slope", "start")]
-    small = F.col("total") < LEAST_DOCUMENTS
-    mean = lines.where(~small).groupBy("octave").agg(
-        *((F.sum(F.col(n) * F.col("total")) / F.sum("total")).alias(f"{n}_mean") for n in names))
-    return lines.join(mean, "octave", "left").select(
-        "band_group", "octave", small.alias("small"),
-        *(F.when(small, F.coalesce(f"{n}_mean", F.lit(0.0))).otherwise(F.col(n)).alias(n) for n in names))
+    own = {m: F.when(spread > 1e-6 * F.col("n") * F.col("n"), (F.col("n") * F.col(f"{m}_xy") - F.col("x") * F.col(f"{m}_y"))
+                     / spread).otherwise(0.0) for m in BANDS}
+    lines = pooled.withColumns({f"{m}_own": slope for m, slope in own.items()}).withColumn("share", _own_share(F.col("n")))
+    usual = lines.groupBy("octave").agg(*((F.sum(F.col(f"{m}_own") * F.col("share")) / F.sum("share")).alias(f"{m}_all") for m in BANDS))
+    lines = lines.join(usual, "octave").withColumns(
+        {f"{m}_slope": F.col("share") * F.col(f"{m}_own") + (1 - F.col("share")) * F.col(f"{m}_all") for m in BANDS})
+    starts = ((F.col(f"{m}_y") - F.col(f"{m}_slope") * F.col("x")) / F.col("n") for m in BANDS)
+    return lines.select("band_group", "octave", *(f"{m}_slope" for m in BANDS),
+                        *(c.alias(f"{m}_start") for m, c in zip(BANDS, starts)))
+
+
+def _bands(rows: DataFrame) -> DataFrame:
+    """band_group, and the lowest and highest usual value of each measure's distance from its line."""
+    quartiles = {m: F.percentile_approx(f"{m}_off", [0.25, 0.5, 0.75], 1000) for m in BANDS}
+    own = rows.groupBy("band_group").agg(F.count("*").alias("n"), *(c.alias(m) for m, c in quartiles.items()),
+                                         F.percentile_approx("byte_share", 0.75, 1000).alias("byte_share"))
+    every = rows.agg(*(c.alias(f"{m}_all") for m, c in quartiles.items())).first()
+    share, edges = _own_share(F.col("n")), {"byte_share_high": F.col("byte_share") + BYTE_SHARE_ABOVE}
+    for m, (below, above) in BANDS.items():
+        low, middle, high = every[f"{m}_all"] or (0.0, 0.0, 0.0)
+        width = share * (F.col(m)[2] - F.col(m)[0]) + (1 - share) * (high - low)
+        usual = share * F.col(m)[1] + (1 - share) * middle
+        edges |= {f"{m}_low": usual - below * width, f"{m}_high": usual + above * width}
+    return own.select("band_group", *(c.alias(n) for n, c in edges.items()))
 
 
 def quality_rules(documents: DataFrame, text_col: str = "text", lang_col: str = "lang", name: str = PIECE_BPE,
@@ -155,30 +169,24 @@ def quality_rules(documents: DataFrame, text_col: str = "text", lang_col: str =
     for these and for texts with a measure outside the band of their group. The group is the language, or
     the main script where that is null. What is usual depends on the length of a text: within each doubling
     of the token count it follows a straight line through texts of the same group. The only text of a group
-    has nothing to be compared with and stays inside. Null texts have no words.
+    has nothing to be compared with and stays inside. Null texts have no words. Columns of the input that are named like
+    results give way to them.
     """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    measured = stored(measure(documents, text_col, name, vocabularies).withColumn("base_failed", failed), "fertility")
+    measured = stored(measure(documents.drop("base_failed", "kept"), text_col, name, vocabularies)
+                      .withColumn("base_failed", failed), "fertility")
     log = F.log2(F.greatest("n_tokens", F.lit(1)))
-    rows = measured.withColumns({"band_group": F.coalesce(F.col(lang_col), F.concat(F.lit("script:"), "script")),
-                                 "log": log, "octave": F.floor(log)})
-    rows = rows.join(_lines(rows.where("not base_failed")), ["band_group", "octave"], "left")
-    rows = rows.withColumns({f"{m}_off": F.col(m) - F.col(f"{m}_start") - F.col(f"{m}_slope") * F.col("log") for m in BANDS})
-    levels = rows.where("small and not base_failed").groupBy("band_group").agg(
-        *(F.percentile_approx(f"{m}_off", 0.5, 1000).alias(f"{m}_level") for m in BANDS))
-    rows = rows.join(levels, "band_group", "left").withColumns(
-        {f"{m}_off": (F.col(f"{m}_off") - F.coalesce(f"{m}_level", F.lit(0.0))) * F.sqrt("n_tokens") for m in BANDS})
-    good = rows.where("not base_failed")
-    quartiles = {f"{c}_quartiles": F.percentile_approx(c, [0.25, 0.5, 0.75], 1000) for c in (f"{m}_off" for m in BANDS)}
-    own = good.groupBy("band_group").agg(
-        *(c.alias(f"{n}_own") for n, c in quartiles.items()),
-        F.percentile_approx("byte_share", [0.25, 0.5, 0.75], 1000).alias("byte_share_quartiles"))
-    rows = rows.join(own, "band_group", "left").crossJoin(
-        F.broadcast(good.agg(*(c.alias(f"{n}_all") for n, c in quartiles.items()))))
-    rows = rows.withColumns({n: F.when(F.col("small"), F.col(f"{n}_all")).otherwise(F.col(f"{n}_own")) for n in quartiles})
-    inside = F.col("byte_share") <= F.col("byte_share_quartiles")[2] + BYTE_SHARE_ABOVE
-    for m, (below, above) in BANDS.items():
-        low, middle, high = (F.col(f"{m}_off_quartiles")[i] for i in range(3))
-        inside &= F.col(f"{m}_off").between(middle - below * (high - low), middle + above * (high - low))
-    # Too few documents to tell what is usual: nothing speaks against a text.
-    return rows.select(*measured.columns, (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept"))
+    # The caller's columns travel in one, so that none is mistaken for a figure of this operator.
+    rows = measured.select(F.struct(*map(quote, measured.columns)).alias("document"), "n_tokens", "base_failed", *MEASURES,
+                           F.coalesce(F.col(quote(lang_col)), F.concat(F.lit("script:"), "script")).alias("band_group"),
+                           log.alias("log"), F.floor(log).alias("octave"))
+    # Both tables of usual values are stored: known to be small, they are sent to the documents, else both sides are sorted.
+    rows = rows.join(stored(_lines(rows.where("not base_failed")), "fertility-lines"), ["band_group", "octave"], "left")
+    rows = rows.withColumns({f"{m}_off": (F.col(m) - F.col(f"{m}_start") - F.col(f"{m}_slope") * F.col("log")) * F.sqrt("n_tokens")
+                             for m in BANDS})
+    rows = rows.join(stored(_bands(rows.where("not base_failed")), "fertility-bands"), "band_group", "left")
+    inside = F.col("byte_share") <= F.col("byte_share_high")
+    for m in BANDS:
+        inside &= F.col(f"{m}_off").between(F.col(f"{m}_low"), F.col(f"{m}_high"))
+    kept = ~F.col("base_failed") & F.coalesce(inside, F.lit(True))
+    return rows.select(*(F.col("document")[c].alias(c) for c in measured.columns), kept.alias("kept"))

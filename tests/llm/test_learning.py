@@ -125,3 +125,29 @@ def test_long_and_rare_texts_are_judged_by_their_own_language(spark):
     spanish, long = judged[judged.lang == "es"], judged[judged.n_tokens >= 4096]
     assert 20 < len(spanish) < 100 and spanish.kept.mean() > 0.95
     assert len(long) > 50 and long.kept.mean() > 0.95
+
+
+def test_verdicts_change_smoothly_with_the_size_of_a_language(spark):
+    docs = spark.read.parquet(data_dir("sf0.01") + "/documents.parquet")
+    english = [r[0] for r in docs.where("lang = 'en'").select("doc_id").orderBy("doc_id").limit(110).collect()]
+    kept = []
+    for n in (90, 99, 101, 110):
+        rows = docs.where((F.col("lang") != "en") | F.col("doc_id").isin(english[:n]))
+        judged = fertility.quality_rules(rows).where("lang = 'en'").select("doc_id", "kept").collect()
+        assert len(judged) == n
+        kept.append(dict(map(tuple, judged)))
+    for fewer, more in zip(kept, kept[1:]):
+        assert sum(more[i] != verdict for i, verdict in fewer.items()) <= 1
+
+
+def test_fertility_keeps_other_columns(spark):
+    text = "Some plain words that make up a text of its own, number %d, and go on for a while. "
+    rows = [(i, " ".join(text % (i * 100 + j) for j in range(5)), "en", "mine", i, None, "x") for i in range(5)]
+    docs = spark.createDataFrame([*rows, (None, None, None, None, None, None, None), rows[0]],
+                                 "doc_id bigint, text string, lang string, log string, octave int, document string, kept string")
+    judged = fertility.quality_rules(docs)
+    assert judged.columns[:5] == ["doc_id", "lang", "log", "octave", "document"] and judged.columns.count("kept") == 1
+    got = sorted(((r["doc_id"], r["log"], r["octave"], r["document"]) for r in judged.collect()), key=str)
+    assert got == sorted([*((i, "mine", i, None) for i in (0, 0, 1, 2, 3, 4)), (None, None, None, None)], key=str)
+    assert {r["kept"] for r in judged.where("doc_id is null").collect()} == {False}
+    assert fertility.quality_rules(docs.limit(0)).count() == 0
