@@ -3,7 +3,7 @@
 Of every ``WINDOW - GRAM + 1`` runs of GRAM words in a row, the one with the least hash is a fingerprint.
 Two texts that share WINDOW words in a row therefore share a fingerprint within them. Benchmark items are
 indexed by their fingerprints; a document's own fingerprints are joined with the index, and each hit is
-extended word by word in both directions. Whatever reaches WINDOW words is a shared passage. Items shorter
+extended to the windows of WINDOW words around it, which are shared if an item holds them too. Items shorter
 than that are one window each and are found by the hash of all their words.
 
 The index is sent to the workers in blocks of ``BLOCK_WORDS`` benchmark words, so its size there is
@@ -36,82 +36,82 @@ def fingerprints(grams: np.ndarray, span: int) -> np.ndarray:
 
 @dataclass
 class Index:
-    """Benchmark words of some items in a row, and the fingerprints that lead to them."""
+    """Fingerprints of some benchmark items, and which items hold a window, by its length in words and its hash."""
 
     items: np.ndarray
-    hashes: np.ndarray
-    item_of: np.ndarray
-    keys: np.ndarray
-    places: np.ndarray
-    short: dict[int, tuple[np.ndarray, np.ndarray]]
+    fingerprints: np.ndarray
+    windows: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def of(cls, items: np.ndarray, texts: pa.Array, window: int, gram: int) -> "Index":
         parts = [w.split(chunk, w.ALPHANUMERIC) for chunk in w.chunks(texts)]
         size = np.concatenate([p.counts for p in parts])
         hashes = np.concatenate([p.hashes for p in parts])
-        item_of = np.repeat(np.arange(len(items)), size)
         first = np.cumsum(size) - size
-        places, short = [], {}
+        keys, windows = [np.zeros(0, np.uint64)], {}
         for i in np.flatnonzero(size >= window):
             grams = w.ngrams(hashes[first[i]:first[i] + size[i]], gram)
-            places.append(first[i] + fingerprints(grams, window - gram + 1))
-        places = np.concatenate(places) if places else np.zeros(0, np.int64)
-        keys = w.ngrams(hashes, gram)[places] if len(places) else np.zeros(0, np.uint64)
-        order = np.argsort(keys, kind="stable")
-        for n in range(1, window):
-            of = np.flatnonzero(size == n)
+            keys.append(grams[fingerprints(grams, window - gram + 1)])
+        for n in range(1, window + 1):
+            of = np.flatnonzero(size >= n if n == window else size == n)
             if len(of):
-                whole = w.ngrams(hashes, n)[first[of]]
-                by = np.argsort(whole, kind="stable")
-                short[n] = whole[by], of[by]
-        return cls(items, hashes, item_of, keys[order], places[order], short)
+                many = size[of] - n + 1
+                item = np.repeat(of, many)
+                at = np.arange(len(item)) - np.repeat(np.cumsum(many) - many - first[of], many)
+                whole = w.ngrams(hashes, n)[at]
+                windows[n] = _distinct(whole, item)
+        return cls(items, np.unique(np.concatenate(keys)), windows)
 
 
-def _expand(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every pair of a wanted key and an equal one among the sorted keys, as positions in both."""
-    lo, hi = np.searchsorted(keys, wanted), np.searchsorted(keys, wanted, "right")
-    many = hi - lo
-    at = np.repeat(np.arange(len(wanted)), many)
-    return at, np.arange(len(at)) - np.repeat(np.cumsum(many) - many - lo, many)
+def _distinct(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs in order."""
+    order = np.lexsort((values, keys))
+    keys, values = keys[order], values[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (values[1:] != values[:-1])
+    return keys[new], values[new]
 
 
-def passages(words: w.Words, index: Index, window: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First word, end and item of the shared passages of a run of texts; some may repeat."""
+def _has(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Whether the sorted keys, at least one, hold each wanted one."""
+    return keys[np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)] == wanted
+
+
+def passages(words: w.Words, index: Index, window: int, gram: int) -> tuple[np.ndarray, ...]:
+    """First word and end of the shared passages of a run of texts in order, then each text with each item it shares with.
+
+    Windows are looked up by their hash wherever a fingerprint of an item is near, and those that a text repeats lead to
+    their items once. So the work grows with the words, however repetitive text and items are.
+    """
     hashes, text = words.hashes, words.text_of
-    found = [(np.zeros(0, np.int64),) * 3]
-    if len(index.keys) and len(hashes) >= window:
-        grams = w.ngrams(hashes, gram)
-        at = fingerprints(grams, window - gram + 1)
-        mine, other = _expand(index.keys, grams[at])
-        here, there = at[mine], index.places[other]
-        same = hashes[here] == index.hashes[there]
-        here, there = here[same], there[same]
-        begin, end = here.copy(), here.copy()
-        # Windows around a fingerprint reach window - gram words beyond it on either side.
-        going = np.ones(len(here), bool)
-        for i in range(window):
-            a, b = here + i, there + i
-            inside = (a < len(hashes)) & (b < len(index.hashes))
-            a, b = np.minimum(a, len(hashes) - 1), np.minimum(b, len(index.hashes) - 1)
-            going &= inside & (hashes[a] == index.hashes[b]) & (text[a] == text[here]) & (
-                index.item_of[b] == index.item_of[there])
-            end += going
-        going = np.ones(len(here), bool)
-        for i in range(1, window - gram + 1):
-            a, b = here - i, there - i
-            inside = (a >= 0) & (b >= 0)
-            a, b = np.maximum(a, 0), np.maximum(b, 0)
-            going &= inside & (hashes[a] == index.hashes[b]) & (text[a] == text[here]) & (
-                index.item_of[b] == index.item_of[there])
-            begin -= going
-        long = end - begin >= window
-        found.append((begin[long], end[long], index.item_of[there[long]]))
-    for n, (keys, items) in index.short.items():
+    begins, ends, pairs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [(np.zeros(0, np.int64),) * 2]
+    for n, (keys, items) in index.windows.items():
         at = w.within(words, n)
-        mine, other = _expand(keys, w.ngrams(hashes, n)[at])
-        found.append((at[mine], at[mine] + n, items[other]))
-    return tuple(np.concatenate(c) for c in zip(*found))
+        if n == window and len(at):
+            grams = w.ngrams(hashes, gram)
+            marks = fingerprints(grams, window - gram + 1)
+            marks = marks[_has(index.fingerprints, grams[marks])]
+            near = np.zeros(len(hashes), bool)
+            for i in range(window - gram + 1):
+                near[marks[marks >= i] - i] = True
+            at = at[near[at]]
+        if len(at):
+            whole = w.ngrams(hashes, n)[at]
+            hit = _has(keys, whole)
+            begins.append(at[hit])
+            ends.append(at[hit] + n)
+            key, of = _distinct(whole[hit], text[at[hit]])
+            low = np.searchsorted(keys, key)
+            many = np.searchsorted(keys, key, "right") - low
+            pairs.append((np.repeat(of, many), items[np.arange(many.sum()) - np.repeat(np.cumsum(many) - many - low, many)]))
+    begin, end = np.concatenate(begins), np.concatenate(ends)
+    order = np.argsort(begin, kind="stable")
+    begin, reach = begin[order], np.maximum.accumulate(end[order])
+    # Passages that overlap or touch are one, but not across texts.
+    new = np.ones(len(begin), bool)
+    new[1:] = (begin[1:] > reach[:-1]) | (text[begin[1:]] != text[begin[:-1]])
+    last = np.append(new[1:], True)[:len(begin)]
+    return begin[new], reach[last], *_distinct(*map(np.concatenate, zip(*pairs)))
 
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str, size: int):
@@ -165,18 +165,16 @@ def _search(index, window: int, gram: int):
             at = 0
             for chunk in w.chunks(batch.column(1)):
                 words = w.split(chunk, w.ALPHANUMERIC)
-                begin, end, item = passages(words, index.value, window, gram) if index.value else (np.zeros(0, int),) * 3
-                text = words.text_of[begin] if len(begin) else begin
                 items: list = [[] for _ in range(len(chunk))]
                 spans: list = [[] for _ in range(len(chunk))]
-                first = words.per_text[text]
-                for t, a, b in np.unique(np.stack((text, begin - first, end - first), 1), axis=0).tolist():
-                    if spans[t] and a <= (last := spans[t][-1]) & 0xFFFFFFFF:
-                        spans[t][-1] = last >> 32 << 32 | max(b, last & 0xFFFFFFFF)
-                    else:
-                        spans[t].append(a << 32 | b)
-                for t, i in np.unique(np.stack((text, item), 1), axis=0).tolist():
-                    items[t].append(index.value.items[i])
+                if index.value:
+                    begin, end, of, item = passages(words, index.value, window, gram)
+                    text = words.text_of[begin]
+                    first = words.per_text[text]
+                    for t, span in zip(text.tolist(), ((begin - first) << 32 | (end - first)).tolist()):
+                        spans[t].append(span)
+                    for t, i in zip(of.tolist(), item.tolist()):
+                        items[t].append(index.value.items[i])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(at, len(chunk)), batch.column(2).slice(at, len(chunk)), pa.array(words.counts),
                      pa.array(items, pa.list_(pa.string())), pa.array(spans, pa.list_(pa.int64()))],

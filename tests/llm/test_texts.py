@@ -77,6 +77,13 @@ def test_shared_passages_match_every_window(spark, block_words):
         assert (row["n_words"], row["n_hit"], row["items"]) == (len(words), len(hit), sorted(of))
 
 
+def test_repetitive_passages_take_linear_time(spark):
+    docs = _docs(spark, ["same " * 300_000, "same " * 9, "same " * 10])
+    benchmark = spark.createDataFrame([(1, "same " * 50_000), (2, "same " * 20)], "item_id int, text string")
+    found = decontamination.contaminated(docs, benchmark).orderBy("doc_id").collect()
+    assert [(r["n_words"], r["n_hit"], r["items"]) for r in found] == [(300_000, 300_000, ["1", "2"]), (9, 0, []), (10, 10, ["1", "2"])]
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     base = [" ".join(rng.choice(np.array([f"w{i}" for i in range(500)]), 120)) for _ in range(6)]
