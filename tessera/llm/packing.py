@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from tessera.common import stored
 from tessera.llm import words as w
 from tessera.llm.pieces import WORD_BPE, by_text, word_pieces
-from tessera.llm.workers import tidy
+from tessera.llm.workers import small_batches, tidy
 
 SEQUENCE, END_ID = 2048, 1
 #: Groups into which equal lengths are split for ranking, so that a frequent length isn't one task's work.
 RANK_GROUPS = 256
+#: Bytes of text encoded at a time. The arrays made on the way are many times as large.
+ENCODED_BYTES = 1 << 18
 
 
 def pack_histogram(counts: dict[int, int], size: int) -> list[tuple[list[int], int]]:
@@ -63,7 +65,7 @@ def token_pieces(documents: DataFrame, id_col: str, text_col: str, size: int, na
         pieces = word_pieces(name, vocabularies)
         for batch in batches:
             at = 0
-            for chunk in w.chunks(batch.column(1)):
+            for chunk in w.chunks(batch.column(1), ENCODED_BYTES):
                 ids, per_word, words = pieces(chunk)
                 per_text = by_text(per_word, words.per_text)
                 ids = np.insert(ids, np.cumsum(per_text), END_ID).astype("<u4")
@@ -90,7 +92,8 @@ def pack(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
     Returns one row per piece: id, start, length, ids_crc32, doc_tokens, sequence_id, offset. Every id of
     every document lies in exactly one piece. Null texts are empty and consist of their end id.
     """
-    pieces = stored(token_pieces(documents, id_col, text_col, size, name, vocabularies), "pieces")
+    with small_batches(documents.sparkSession):
+        pieces = stored(token_pieces(documents, id_col, text_col, size, name, vocabularies), "pieces")
     pieces = pieces.withColumn("part", F.expr(f"cast(pmod(xxhash64(id, start), {RANK_GROUPS}) as int)"))
     counted = pieces.groupBy("length", "part").count().toPandas().sort_values(["length", "part"])
     counted["before"] = counted.groupby("length")["count"].cumsum() - counted["count"]

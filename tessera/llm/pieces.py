@@ -81,7 +81,11 @@ class WordPieces:
             ids = self.encode(word_strings(texts, words, missing[first]).to_pylist())
             fresh_size = np.fromiter(map(len, ids), np.int64, len(ids))
             fresh = np.fromiter((i for x in ids for i in x), np.uint32, int(fresh_size.sum()))
-        pool = np.concatenate((self.pool[:self.used], fresh)) if len(fresh) else self.pool
+        pool, fits = self.pool, self.used + len(fresh) <= self.POOL
+        if fits:
+            pool[self.used:self.used + len(fresh)] = fresh
+        else:
+            pool = np.concatenate((pool[:self.used], fresh))
         at, size = self.at[place].astype(np.int64), self.size[place].astype(np.int64)
         if len(missing):
             start = self.used + np.cumsum(fresh_size) - fresh_size
@@ -89,10 +93,9 @@ class WordPieces:
         bounds = np.cumsum(size)
         out = pool[np.arange(int(size.sum())) + np.repeat(at - (bounds - size), size)]
         if len(missing):
-            if self.used + len(fresh) > self.POOL:
+            if not fits:
                 self._clear()
             elif len(fresh):
-                self.pool[self.used:self.used + len(fresh)] = fresh
                 new_place = (new & np.uint64(self.PLACES - 1)).astype(np.int64)
                 self.key[new_place] = new
                 # Of words with the same place, the one whose key stands there counts.

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.llm import decontamination, jobs, line_dedup, near_duplicates, packing, token_counts, url_rules
+from tessera.llm import words as w
 from tessera.llm.graphs import components
 from tessera.llm.near_duplicates import forest
-from tessera.llm.pieces import WORD_BPE, vocabulary_path
+from tessera.llm.pieces import WORD_BPE, WordPieces, vocabulary_path
 from tessera.llm.selection import where_id
 from tests.conftest import data_dir
 
@@ -51,6 +54,34 @@ def test_packing_is_a_round_trip(spark):
     assert pieces.sequence_id.nunique() <= pieces.length.sum() / 2048 + 2
 
 
+def test_packing_takes_texts_in_small_batches(spark, monkeypatch):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    docs, seen, store = _docs(spark, ["word " * 2000] * 2000).coalesce(1), [], packing.stored
+
+    def watched(table, label):
+        seen.extend(r["size"] for r in docs.mapInArrow(sizes, "size bigint").collect())
+        return store(table, label)
+
+    monkeypatch.setattr(packing, "stored", watched)
+    assert packing.pack(docs).count() == 2000
+    assert sum(seen) > 20_000_000 and max(seen) < 3_000_000
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
+
+
+def test_new_words_do_not_copy_the_remembered_ids():
+    pieces = WordPieces(lambda texts: [[len(t), 7] for t in texts])
+    pieces.used = pieces.POOL - 100
+    texts = next(w.chunks(pa.array(["some new words"])))
+    tracemalloc.start()
+    ids = pieces(texts)[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert ids.tolist() == [4, 7, 3, 7, 5, 7] and peak < 1_000_000
+
+
 def _words(text):
     lower = re.sub(rb"[A-Z]", lambda m: m[0].lower(), (text or "").encode())
     return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
